@@ -84,14 +84,34 @@ def field(payload, key: str) -> Column:
     return _col(payload).getItem(key)
 
 
-def kind(value) -> Column:
+def _schema(v: Column, schema) -> Column:
+    return F.schema_of_variant(v) if schema is None else _col(schema)
+
+
+def with_fields(df, payload: str, fields: dict[str, str]):
+    """Adds, per alias, the top-level value (variant) and its variant type text (``<alias>__t``).
+
+    Typed accessors then read both columns, so each value's type is derived
+    once instead of once per test.
+    """
+    values = {alias: _col(payload).getItem(key) for alias, key in fields.items()}
+    df = df.withColumns(values)
+    return df.withColumns({f"{alias}__t": F.schema_of_variant(F.col(alias)) for alias in fields})
+
+
+def typed(alias: str) -> tuple[Column, Column]:
+    """The (value, type text) pair :func:`with_fields` made for ``alias``."""
+    return F.col(alias), F.col(f"{alias}__t")
+
+
+def kind(value, schema=None) -> Column:
     """JSON kind of a variant value: null, boolean, integer, decimal, string, object or array.
 
     ``integer`` is a number written with no fraction or exponent; Spark keeps
     those as BIGINT, or as DECIMAL(p,0) beyond the range of a long.
     """
     v = _col(value)
-    s = F.schema_of_variant(v)
+    s = _schema(v, schema)
     huge_integer = s.like("DECIMAL(%,0)") & (
         F.abs(F.try_variant_get(v, "$", "decimal(38,0)")) >= F.expr("CAST('9223372036854775808' AS DECIMAL(38,0))")
     )
@@ -109,83 +129,86 @@ def kind(value) -> Column:
     )
 
 
-def _is_nan_stand_in(v: Column) -> Column:
+def _is_nan_stand_in(v: Column, s: Column) -> Column:
     d = F.try_variant_get(v, "$", "double")
-    return (F.schema_of_variant(v) == "DOUBLE") & (d.cast("string") == "-0.0")
+    return (s == "DOUBLE") & (d.cast("string") == "-0.0")
+
+
+def _is_number(s: Column) -> Column:
+    return (s == "BIGINT") | s.startswith("DECIMAL") | (s == "DOUBLE") | (s == "FLOAT")
 
 
-def json_double(value) -> Column:
+def json_double(value, schema=None) -> Column:
     """A JSON number as double (integers widened, NaN and infinities kept), else null."""
     v = _col(value)
-    s = F.schema_of_variant(v)
-    is_number = (s == "BIGINT") | s.startswith("DECIMAL") | (s == "DOUBLE") | (s == "FLOAT")
+    s = _schema(v, schema)
     return F.when(
-        is_number,
-        F.when(_is_nan_stand_in(v), F.lit(float("nan"))).otherwise(F.try_variant_get(v, "$", "double")),
+        _is_number(s),
+        F.when(_is_nan_stand_in(v, s), F.lit(float("nan"))).otherwise(F.try_variant_get(v, "$", "double")),
     )
 
 
-def json_bigint(value) -> Column:
+def json_bigint(value, schema=None) -> Column:
     """A JSON integer that fits a long, else null (decimals are never truncated)."""
     v = _col(value)
-    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+    return F.when(_schema(v, schema) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
 
 
-def json_string(value) -> Column:
+def json_string(value, schema=None) -> Column:
     """A JSON string's text, else null."""
     v = _col(value)
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(_schema(v, schema) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def json_boolean(value) -> Column:
+def json_boolean(value, schema=None) -> Column:
     """A JSON boolean, else null."""
     v = _col(value)
-    return F.when(F.schema_of_variant(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
+    return F.when(_schema(v, schema) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
 
 
-def json_id(value) -> Column:
+def json_id(value, schema=None) -> Column:
     """An id given as a JSON integer or as a string of ASCII digits, as bigint."""
     v = _col(value)
-    text = json_string(v)
+    text = json_string(v, schema)
     from_text = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
-    return F.coalesce(json_bigint(v), from_text)
+    return F.coalesce(json_bigint(v, schema), from_text)
 
 
-def json_instant(value) -> Column:
+def json_instant(value, schema=None) -> Column:
     """An ISO-8601 date-time string as a timestamp (UTC unless it carries an offset)."""
-    return _col(json_string(value)).try_cast("timestamp")
+    return _col(json_string(value, schema)).try_cast("timestamp")
 
 
 # A decimal number written as text, e.g. "1234.50" or "-3e2".
 NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def json_decimal_amount(value) -> Column:
+def json_decimal_amount(value, schema=None) -> Column:
     """A finite JSON number, or a string reading as a decimal number, as decimal(38,10)."""
     v = _col(value)
-    s = F.schema_of_variant(v)
-    is_number = (s == "BIGINT") | s.startswith("DECIMAL") | (s == "DOUBLE") | (s == "FLOAT")
-    text = F.trim(json_string(v))
-    return F.when(is_number & ~_is_nan_stand_in(v), F.try_variant_get(v, "$", "decimal(38,10)")).when(
+    s = _schema(v, schema)
+    text = F.trim(json_string(v, s))
+    return F.when(_is_number(s) & ~_is_nan_stand_in(v, s), F.try_variant_get(v, "$", "decimal(38,10)")).when(
         text.rlike(NUMERIC_TEXT), text.try_cast("decimal(38,10)")
     )
 
 
-def json_amount_double(value) -> Column:
+def json_amount_double(value, schema=None) -> Column:
     """A JSON number (NaN and infinities kept), or numeric text, as double."""
     v = _col(value)
-    text = F.trim(json_string(v))
-    return F.coalesce(json_double(v), F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double")))
+    s = _schema(v, schema)
+    text = F.trim(json_string(v, s))
+    return F.coalesce(json_double(v, s), F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double")))
 
 
-def json_text(value) -> Column:
+def json_text(value, schema=None) -> Column:
     """Compact JSON text of a value; strings are returned as their text."""
     v = _col(value)
-    s = F.schema_of_variant(v)
+    s = _schema(v, schema)
     d = F.try_variant_get(v, "$", "double")
     return (
         F.when(s == "STRING", F.try_variant_get(v, "$", "string"))
-        .when((s == "DOUBLE") & _is_nan_stand_in(v), F.lit("NaN"))
+        .when((s == "DOUBLE") & _is_nan_stand_in(v, s), F.lit("NaN"))
         .when((s == "DOUBLE") & (d == F.lit(float("inf"))), F.lit("Infinity"))
         .when((s == "DOUBLE") & (d == F.lit(float("-inf"))), F.lit("-Infinity"))
         .otherwise(F.to_json(v))
