@@ -172,15 +172,15 @@ def ingest_incremental(
     return result
 
 
-def file_facts(listing: DataFrame, folder: str = landing.DEFAULT_FOLDER) -> DataFrame:
-    """Per eligible file: path, _org_id, _sync_ts, arrival day and its object and other lines."""
+def file_facts(listing: DataFrame, folder: str | None = landing.DEFAULT_FOLDER) -> DataFrame:
+    """Per eligible file (of every folder when ``folder`` is None): tags, arrival day, object and other lines."""
     recs = landing.records(listing, folder)
     per_file = recs.groupBy("path").agg(
         F.sum((F.col("class") == J.OBJECT).cast("bigint")).alias("object_lines"),
         F.sum((F.col("class") != J.OBJECT).cast("bigint")).alias("bad_lines"),
     )
     files = landing.eligible_files(listing, folder).select(
-        "path", "_source_full", F.col("org_id").alias("_org_id"), F.col("sync_ts").alias("_sync_ts"),
+        "path", "folder", "_source_full", F.col("org_id").alias("_org_id"), F.col("sync_ts").alias("_sync_ts"),
         "modification_time", F.to_date("modification_time").alias("arrival_day"),
     )
     return files.join(per_file, "path", "left").fillna(0, ["object_lines", "bad_lines"])
