@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
 from tenantlake.functions import jsonvalues as J
 from tenantlake.functions import paths as P
@@ -33,8 +33,15 @@ from tenantlake.sources import landing
 INITIAL_CURSOR = "2001-01-01"
 ROW_ID = "_row_id"
 LINEAGE_SCHEMA = StructType([StructField(c, StringType(), True) for c in landing.LINEAGE_COLUMNS])
-QUARANTINE_SCHEMA = StructType.fromDDL(
-    "_source_full string, line_no int, raw_line binary, reason string, _row_id string, _load_id string"
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("_source_full", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("raw_line", BinaryType()),
+        StructField("reason", StringType()),
+        StructField(ROW_ID, StringType()),
+        StructField("_load_id", StringType()),
+    ]
 )
 
 

@@ -12,13 +12,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tenantlake.operators import tables as T
-from tenantlake.operators.writer_audit import ROW_COLUMNS, ROW_SCHEMA
+from tenantlake.operators.writer_audit import ROW_COLUMNS
 from tenantlake.session import unique_name, workspace_dir
 
-TABLE_SCHEMA = StructType.fromDDL(f"{ROW_SCHEMA}, _load_id string")
+TABLE_SCHEMA = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("org_id", StringType()),
+        StructField("value", DoubleType()),
+        StructField("source", StringType()),
+        StructField("ts", StringType()),
+        StructField("_load_id", StringType()),
+    ]
+)
 # Commit attempts per load before a writer gives up.
 MAX_ATTEMPTS = 5
 

@@ -141,9 +141,12 @@ def append_loads(df: DataFrame, name: str) -> None:
     ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(quote(name), overwrite=True)
 
 
-def insert_rows(df: DataFrame, name: str) -> None:
-    """Append rows to a table, matching columns by name (insertInto alone is positional)."""
+def insert_rows(df: DataFrame, name: str, replace_partitions: bool = False) -> None:
+    """Append rows to a table, matching columns by name (insertInto alone is positional).
+
+    ``replace_partitions`` replaces the partitions the rows fall in instead of appending.
+    """
     target = df.sparkSession.table(quote(name))
-    df.select(*[F.col(quote(c)).cast(target.schema[c].dataType).alias(c) for c in target.columns]).write.insertInto(
-        quote(name)
-    )
+    ordered = df.select(*[F.col(quote(c)).cast(target.schema[c].dataType).alias(c) for c in target.columns])
+    writer = ordered.write.option("partitionOverwriteMode", "dynamic")
+    writer.insertInto(quote(name), overwrite=replace_partitions)
