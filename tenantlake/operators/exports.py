@@ -182,3 +182,11 @@ def top_tenants_by_lines(listing: DataFrame, k: int = 10) -> DataFrame:
     return stats.top_k(counts, k, F.col("est_lines").desc(), F.col("org_id").asc()).select(
         "org_id", "est_lines", F.col("_rank").cast("int").alias("rank")
     )
+
+
+# Reference SQL (DuckDB) over export_manifests for :func:`duplicate_manifests`.
+DUPLICATE_MANIFESTS_SQL = """
+SELECT org_id, folder, sync_ts, file_count, record_count, count(*) AS copies,
+       min(export_id) AS first_export_id, min(exported_at) AS first_exported_at
+FROM export_manifests GROUP BY org_id, folder, sync_ts, file_count, record_count HAVING count(*) >= 2
+"""

@@ -282,3 +282,37 @@ def skipped_files(replayed: DataFrame, steps: DataFrame) -> DataFrame:
     out = tagged.withColumn("first_skipped_on", first).where(F.col("first_skipped_on").isNotNull())
     never = ~F.col("read") | (F.col("object_lines") == 0)
     return out.select("path", F.col("_sync_ts").alias("sync_ts"), "first_skipped_on", never.alias("never_loaded"))
+
+
+def evolve_by_day(spark: SparkSession, listing: DataFrame, target: Target, folder: str = landing.DEFAULT_FOLDER) -> list:
+    """Load a folder as one load per UTC arrival day into a table whose schema grows with the data.
+
+    The table starts with the first day's columns; each later day adds its
+    new keys (and ``<key>_raw`` columns for values that no longer fit) with
+    ALTER TABLE ADD COLUMNS, so rows of earlier days keep their values and
+    read null in the new columns. Every day is its own ``_load_id`` partition.
+    Returns the (column, type, day) history.
+    """
+    recs = landing.object_records(listing, folder).withColumn("_day", F.to_date("modification_time"))
+    recs = with_row_ids(recs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        history, stored = SC.schema_history(recs, "_day")
+        days = sorted({day for _, _, day in history})
+        for i, day in enumerate(days):
+            cols = [StructField(name, t, True) for name, t, d in history if d == day]
+            if i == 0:
+                schema = StructType([*LINEAGE_SCHEMA.fields, *cols, StructField(ROW_ID, StringType()),
+                                     StructField(T.LOAD_ID, StringType())])
+                T.ensure_table(spark, target.name, schema, (T.LOAD_ID,), location=target.location)
+            elif cols:
+                ddl = ", ".join(f"{T.quote(f.name)} {f.dataType.simpleString()}" for f in cols)
+                spark.sql(f"ALTER TABLE {T.quote(target.name)} ADD COLUMNS ({ddl})")
+        raw = {name for name, _, _ in history if name.endswith("_raw") and name[:-4] in stored}
+        rows = recs.select(
+            *SC.lineage_columns(), *SC.evolving_columns(stored, raw), ROW_ID,
+            F.date_format("_day", "yyyy-MM-dd").alias(T.LOAD_ID),
+        )
+        T.append_loads(rows, target.name)
+        return history
+    finally:
+        recs.unpersist()

@@ -15,7 +15,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tenantlake.functions import jsonvalues as J
 from tenantlake.sources.landing import LINEAGE_COLUMNS
@@ -79,9 +79,7 @@ def _storable(t: DataType) -> DataType:
         if not t.fields:
             return StringType()
         return StructType([StructField(f.name, _storable(f.dataType), True) for f in t.fields])
-    if hasattr(t, "elementType"):
-        from pyspark.sql.types import ArrayType
-
+    if isinstance(t, ArrayType):
         return ArrayType(_storable(t.elementType), True)
     return t
 
@@ -107,3 +105,84 @@ def lineage_columns() -> list[Column]:
         F.col("file_name").alias("_source_file_name"),
         F.col("_source_full"),
     ]
+
+
+# Stored type of a column -> JSON kinds whose values it can hold.
+_FITS = {
+    "bigint": {"null", "integer"},
+    "double": {"null", "integer", "decimal"},
+    "string": {"null", "boolean", "integer", "decimal", "string"},
+    "boolean": {"null", "boolean"},
+}
+
+
+def fits(kind_name: str, stored: DataType) -> bool:
+    """Whether a value of JSON kind ``kind_name`` can be stored in a column of type ``stored``."""
+    name = stored.simpleString()
+    if name.startswith("struct"):
+        return kind_name in ("null", "object")
+    if name.startswith("array"):
+        return kind_name in ("null", "array")
+    return kind_name in _FITS.get(name, {"null"})
+
+
+def fit_condition(kind_col: Column, stored: DataType) -> Column:
+    allowed = {"struct": ["null", "object"], "array": ["null", "array"]}
+    name = stored.simpleString()
+    kinds = allowed.get(name.split("<")[0], sorted(_FITS.get(name, {"null"})))
+    return kind_col.isin(*kinds)
+
+
+def schema_history(objects: DataFrame, load_col: str) -> tuple[list[tuple[str, DataType, object]], dict]:
+    """Columns in the order loads add them, for records tagged with a load key ``load_col``.
+
+    A key first seen in a load gets the type inferred over that load alone;
+    later values keep that type when they fit (integers into double, scalars
+    into string, objects into a struct that gains their fields, arrays
+    likewise). The first load holding a value that does not fit adds
+    ``<key>_raw`` (string). Returns ([(column, type, load)], {key: stored type}).
+    """
+    entries = objects.select(load_col, F.explode("payload").alias("key", "_v")).where(~is_lineage_name(F.col("key")))
+    entries = entries.withColumn("kind", J.kind("_v"))
+    per_load = entries.groupBy("key", load_col).agg(
+        F.schema_of_variant_agg("_v").alias("vs"), F.collect_set("kind").alias("kinds")
+    ).collect()
+    nested = entries.where(F.col("kind").isin("object", "array")).groupBy("key", "kind").agg(
+        F.schema_of_variant_agg("_v").alias("vs")
+    ).collect()
+    merged_nested = {(r["key"], r["kind"]): table_type(r["vs"]) for r in nested}
+    check_case_collisions(sorted({r["key"] for r in per_load}))
+    by_key: dict[str, list] = {}
+    for r in per_load:
+        by_key.setdefault(r["key"], []).append((r[load_col], r["vs"], set(r["kinds"])))
+    added: list[tuple[str, DataType, object]] = []
+    stored: dict[str, DataType] = {}
+    for key, loads in by_key.items():
+        loads.sort(key=lambda t: t[0])
+        first_load, vs, _ = loads[0]
+        t = _storable(table_type(vs))
+        name = t.simpleString()
+        if name.startswith("struct"):
+            t = _storable(merged_nested.get((key, "object"), t))
+        elif name.startswith("array"):
+            t = _storable(merged_nested.get((key, "array"), t))
+        stored[key] = t
+        added.append((key, t, first_load))
+        for load, _, kinds in loads[1:]:
+            if any(not fits(k, t) for k in kinds):
+                added.append((f"{key}_raw", StringType(), load))
+                break
+    added.sort(key=lambda a: (a[2], a[0].encode()))
+    return added, stored
+
+
+def evolving_columns(stored: dict[str, DataType], raw_columns: set[str]) -> list[Column]:
+    """Payload values typed by their stored column type; values that do not fit go to ``<key>_raw``."""
+    cols = []
+    for key, t in stored.items():
+        v = J.field("payload", key)
+        ok = fit_condition(J.kind(v), t)
+        cols.append(F.when(ok, typed_value(v, t)).alias(key))
+        if f"{key}_raw" in raw_columns:
+            cols.append(F.when(~ok & v.isNotNull(), J.json_text(v)).alias(f"{key}_raw"))
+    return cols

@@ -198,3 +198,81 @@ def from_records(rows: DataFrame) -> DataFrame:
         F.col("source").cast("string").alias("source"),
         F.col("ts").cast("string").alias("ts"),
     )
+
+
+# Reference SQL (DuckDB) over the tables writer_rows and load_log, one statement per report above.
+COUNT_ROWS_SQL = "SELECT count(*) AS cnt FROM writer_rows"
+
+RECONCILE_COUNTS_SQL = """
+WITH e AS (SELECT org_id, sum(coalesce(rows_sent, 0)) AS expected FROM load_log WHERE status = 'completed' GROUP BY org_id),
+     a AS (SELECT org_id, count(*) AS actual FROM writer_rows GROUP BY org_id)
+SELECT coalesce(e.org_id, a.org_id) AS org_id,
+       coalesce(expected, 0)::BIGINT AS expected,
+       coalesce(actual, 0)::BIGINT AS actual,
+       (coalesce(actual, 0) - coalesce(expected, 0))::BIGINT AS diff,
+       coalesce(actual, 0) = coalesce(expected, 0) AS ok
+FROM e FULL OUTER JOIN a ON e.org_id = a.org_id
+"""
+
+LOAD_REPORT_SQL = """
+WITH s AS (SELECT load_id, count(*) AS rows_stored FROM writer_rows WHERE load_id IS NOT NULL GROUP BY load_id)
+SELECT coalesce(l.load_id, s.load_id) AS load_id, l.status, l.attempt, l.rows_sent,
+       coalesce(s.rows_stored, 0)::BIGINT AS rows_stored,
+       l.load_id IS NOT NULL AS in_log,
+       floor((epoch_us(l.finished_at) - epoch_us(l.started_at)) / 1000)::BIGINT AS duration_ms
+FROM load_log l FULL OUTER JOIN s ON l.load_id = s.load_id
+"""
+
+RETRY_DUPLICATES_SQL = """
+WITH per AS (SELECT id, org_id, value, source, ts, load_id, count(*) AS n FROM writer_rows GROUP BY ALL)
+SELECT id, org_id, value, source, ts, sum(n)::BIGINT AS copies, count(load_id) AS loads,
+       coalesce(bool_or(load_id IS NOT NULL AND n >= 2), false) AS same_load
+FROM per GROUP BY id, org_id, value, source, ts HAVING sum(n) > 1
+"""
+
+ORPHAN_WRITER_ROWS_SQL = """
+WITH c AS (
+  SELECT r.org_id, r.load_id,
+         CASE WHEN r.load_id IS NULL THEN 'no_load_id'
+              WHEN l.load_id IS NULL THEN 'unknown_load'
+              WHEN l.status = 'failed' THEN 'failed_load'
+              WHEN l.status IS NULL THEN 'unfinished_load' END AS cause
+  FROM writer_rows r LEFT JOIN load_log l ON r.load_id = l.load_id)
+SELECT org_id, cause, count(*) AS rows, count(DISTINCT load_id) AS loads FROM c WHERE cause IS NOT NULL GROUP BY org_id, cause
+"""
+
+MISROUTED_ROWS_SQL = """
+SELECT r.load_id, r.org_id, l.org_id AS load_org_id, count(*) AS rows
+FROM writer_rows r JOIN load_log l ON r.load_id = l.load_id
+WHERE r.org_id <> l.org_id GROUP BY r.load_id, r.org_id, l.org_id
+"""
+
+LOAD_LATENCY_SQL = """
+WITH d AS (SELECT writer, (epoch_us(finished_at) - epoch_us(started_at)) / 1000.0 AS ms FROM load_log
+           WHERE finished_at IS NOT NULL AND started_at IS NOT NULL),
+     r AS (SELECT writer, ms, row_number() OVER (PARTITION BY writer ORDER BY ms) AS rn,
+                  count(*) OVER (PARTITION BY writer) AS n FROM d),
+     p AS (SELECT writer, max(n) AS timed,
+                  min(ms) FILTER (WHERE rn >= (n * 50 + 99) // 100) AS p50_ms,
+                  min(ms) FILTER (WHERE rn >= (n * 95 + 99) // 100) AS p95_ms,
+                  max(ms) AS max_ms FROM r GROUP BY writer),
+     c AS (SELECT writer, count(*) AS loads, count(*) FILTER (WHERE status = 'failed') AS failed FROM load_log GROUP BY writer)
+SELECT c.writer, c.loads, c.failed, coalesce(p.timed, 0)::BIGINT AS timed, p.p50_ms, p.p95_ms, p.max_ms
+FROM c LEFT JOIN p ON c.writer = p.writer
+"""
+
+CONCURRENT_OVERLAP_SQL = """
+WITH d AS (SELECT load_id, lower(target) AS t, started_at AS s, finished_at AS f, status FROM load_log WHERE finished_at IS NOT NULL)
+SELECT a.load_id, count(b.load_id) AS overlapping,
+       count(b.load_id) FILTER (WHERE b.status = 'failed') AS overlapping_failed
+FROM d a LEFT JOIN d b ON a.t = b.t AND a.load_id <> b.load_id AND b.s <= a.f AND a.s <= b.f
+GROUP BY a.load_id
+"""
+
+TENANT_PARTITION_SKEW_SQL = """
+SELECT org_id, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share,
+       (row_number() OVER (ORDER BY count(*) DESC, org_id))::INTEGER AS rank
+FROM writer_rows GROUP BY org_id
+"""
+
+FROM_RECORDS_SQL = "SELECT id, org_id, value, source, ts FROM writer_rows"

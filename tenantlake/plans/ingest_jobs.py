@@ -184,3 +184,17 @@ def infer_schema(spark: SparkSession, data_dir: str, folder: str = "invoices_v2"
         [(r["column"], SC.table_type(r["variant_schema"]).simpleString()) for r in rows],
         "column string, data_type string",
     )
+
+
+def evolve_schema(spark: SparkSession, data_dir: str, folder: str = "invoices_v2") -> DataFrame:
+    """Daily loads into one table whose columns grow: every final column, its type and the day that added it."""
+    target = IG.new_target(spark, folder)
+    history = IG.evolve_by_day(spark, listing(spark, data_dir), target, folder)
+    stored = T.table_schema(spark, target.name)
+    added_on = {name: day for name, _, day in history}
+    rows = [
+        (f.name, f.dataType.simpleString(), added_on[f.name])
+        for f in stored.fields
+        if f.name in added_on
+    ]
+    return spark.createDataFrame(rows, "column string, data_type string, added_on date")
