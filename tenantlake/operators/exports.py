@@ -126,9 +126,9 @@ def export_volume_anomalies(reconciled: DataFrame, threshold: float = 3.5) -> Da
     )
     keys = ["folder", "org_id"]
     med = stats.median_of(landed, keys, "_v", "_median")
-    dev = landed.join(med, keys).withColumn("_dev", F.abs(F.col("_v") - F.col("_median")))
+    dev = stats.join_on(landed, med, keys).withColumn("_dev", F.abs(F.col("_v") - F.col("_median")))
     mad = stats.median_of(dev, keys, "_dev", "_mad").drop("n")
-    out = dev.join(mad, keys)
+    out = stats.join_on(dev, mad, keys)
     z = F.when(F.col("_mad") > 0, (F.col("_v") - F.col("_median")) / (F.lit(1.4826) * F.col("_mad")))
     out = out.withColumn("robust_z", z)
     direction = (

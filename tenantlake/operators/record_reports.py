@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantlake.functions import jsonvalues as J
 from tenantlake.functions import paths as P
+from tenantlake.operators import stats
 from tenantlake.sources import landing
 
 LINEAGE_KEYS = {
@@ -67,7 +68,7 @@ def field_fill_rates(listing: DataFrame) -> DataFrame:
         .groupBy("folder", "org_id", "key")
         .agg(F.count("*").alias("present"), F.sum((F.col("kind") != "null").cast("bigint")).alias("filled"))
     )
-    return keys.join(totals, ["folder", "org_id"]).select(
+    return stats.join_on(keys, totals, ["folder", "org_id"]).select(
         "folder",
         "org_id",
         "key",
