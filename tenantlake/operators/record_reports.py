@@ -63,10 +63,9 @@ def field_fill_rates(listing: DataFrame) -> DataFrame:
     """How often each top-level key is present and non-null per folder and tenant."""
     objects = landing.object_records(listing, None).select("folder", "org_id", "payload")
     totals = objects.groupBy("folder", "org_id").agg(F.count("*").alias("records"))
-    keys = (
-        _entries(objects, "folder", "org_id")
-        .groupBy("folder", "org_id", "key")
-        .agg(F.count("*").alias("present"), F.sum((F.col("kind") != "null").cast("bigint")).alias("filled"))
+    entries = objects.select("folder", "org_id", F.explode("payload").alias("key", "_v"))
+    keys = entries.groupBy("folder", "org_id", "key").agg(
+        F.count("*").alias("present"), F.sum((~F.is_variant_null("_v")).cast("bigint")).alias("filled")
     )
     return stats.join_on(keys, totals, ["folder", "org_id"]).select(
         "folder",
