@@ -78,6 +78,20 @@ def test_sample_per_group_exact_sizes_and_repeatable(spark):
     assert picked == {r.i for r in stats.sample_per_group(df, ["g"], 50, draw).collect()}
 
 
+def test_occurrence_number_spans_ranges(spark):
+    rnd = random.Random(11)
+    # Line numbers with gaps; one repeated line dominates, as in a file of copies.
+    rows = [("f1" if i % 5 else "f2", "same" if i % 4 else rnd.choice(["x", "y"]), 3 * i + rnd.randint(0, 2)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "path string, line string, line_no long")
+    got = {(r.path, r.line_no): r.k for r in stats.occurrence_number(df, ["path", "line"], "line_no", "k", bucket_rows=64).collect()}
+    seen = defaultdict(int)
+    expected = {}
+    for path, line, no in sorted(rows, key=lambda r: r[2]):
+        seen[(path, line)] += 1
+        expected[(path, no)] = seen[(path, line)]
+    assert got == expected
+
+
 def test_top_k(spark):
     df = spark.createDataFrame([(f"t{i}", float(i % 7)) for i in range(100)], "k string, v double")
     got = [(r.k, r._rank) for r in stats.top_k(df, 5, F.col("v").desc(), F.col("k").asc()).orderBy("_rank").collect()]
