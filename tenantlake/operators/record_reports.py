@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantlake.functions import jsonvalues as J
@@ -59,22 +59,34 @@ def _entries(objects: DataFrame, *cols: str) -> DataFrame:
     return objects.select(*cols, F.explode("payload").alias("key", "_v")).withColumn("kind", J.kind("_v"))
 
 
+def _fill_entry(key: Column, filled: Column) -> Column:
+    return F.struct(key.alias("key"), filled.alias("filled"))
+
+
 def field_fill_rates(listing: DataFrame) -> DataFrame:
-    """How often each top-level key is present and non-null per folder and tenant."""
+    """How often each top-level key is present and non-null per folder and tenant.
+
+    One pass over the records: each record emits its keys plus one entry with a
+    null key (JSON keys are never null) that counts the record itself, and a
+    window over the small aggregate hands every key its group's record count.
+    """
     objects = landing.object_records(listing, None).select("folder", "org_id", "payload")
-    totals = objects.groupBy("folder", "org_id").agg(F.count("*").alias("records"))
-    entries = objects.select("folder", "org_id", F.explode("payload").alias("key", "_v"))
-    keys = entries.groupBy("folder", "org_id", "key").agg(
-        F.count("*").alias("present"), F.sum((~F.is_variant_null("_v")).cast("bigint")).alias("filled")
+    marker = F.array(_fill_entry(F.lit(None).cast("string"), F.lit(None).cast("boolean")))
+    keys = F.transform(F.map_entries("payload"), lambda e: _fill_entry(e["key"], ~F.is_variant_null(e["value"])))
+    entries = objects.select("folder", "org_id", F.explode(F.concat(marker, keys)).alias("_e"))
+    counts = entries.groupBy("folder", "org_id", F.col("_e.key").alias("key")).agg(
+        F.count(F.lit(1)).alias("present"), F.sum(F.col("_e.filled").cast("bigint")).alias("filled")
     )
-    return stats.join_on(keys, totals, ["folder", "org_id"]).select(
+    group = Window.partitionBy("folder", "org_id")
+    records = F.max(F.when(F.col("key").isNull(), F.col("present"))).over(group)
+    return counts.withColumn("records", records).where(F.col("key").isNotNull()).select(
         "folder",
         "org_id",
         "key",
         "records",
         "present",
-        "filled",
-        (F.col("filled") / F.col("records")).cast("double").alias("fill_rate"),
+        F.coalesce("filled", F.lit(0)).cast("bigint").alias("filled"),
+        (F.coalesce("filled", F.lit(0)) / F.col("records")).cast("double").alias("fill_rate"),
     )
 
 
@@ -164,11 +176,22 @@ def unnest_rows(listing: DataFrame) -> DataFrame:
 
 
 def invoices_per_tenant_since_cursor(listing: DataFrame, cursor: str = "2001-01-01") -> DataFrame:
-    """Invoices per tenant from files at or past the cursor: count, total in cents and latest sync tag."""
+    """Invoices per tenant from files at or past the cursor: count, total in cents and latest sync tag.
+
+    Lines are first summed per file (a hash aggregate on the file, which the
+    line split is already partitioned by), so the tenant-level aggregate with
+    its text maximum only sees one row per file.
+    """
     objects = landing.object_records(listing, landing.DEFAULT_FOLDER).where(~P.text_below("sync_ts", cursor))
-    cents = F.round(J.json_decimal_amount(J.field("payload", "Total")) * 100, 0).cast("bigint")
-    return objects.groupBy(F.col("org_id")).agg(
-        F.count("*").alias("cnt"),
-        F.coalesce(F.sum(cents), F.lit(0)).cast("bigint").alias("total_cents"),
+    total = J.with_fields(objects, "payload", {"_total": "Total"})
+    cents = F.round(J.json_decimal_amount(*J.typed("_total")) * 100, 0).cast("bigint")
+    per_file = (
+        total.select("path", "org_id", "sync_ts", cents.alias("_cents"))
+        .groupBy("path", "org_id", "sync_ts")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_cents").alias("_cents"))
+    )
+    return per_file.groupBy("org_id").agg(
+        F.sum("_n").cast("bigint").alias("cnt"),
+        F.coalesce(F.sum("_cents"), F.lit(0)).cast("bigint").alias("total_cents"),
         F.max(F.when(F.col("sync_ts") != "", F.col("sync_ts"))).alias("last_sync_ts"),
     )
