@@ -92,6 +92,30 @@ def test_occurrence_number_spans_ranges(spark):
     assert got == expected
 
 
+def test_ordered_positions_across_ranges(spark):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(4000):
+        g = "hot" if i % 4 else rnd.choice(["a", "b", None])
+        t = None if rnd.random() < 0.1 else rnd.randint(0, 50)
+        rows.append((g, t, i, rnd.choice(["open", "paid", None]), rnd.randint(0, 3)))
+    df = spark.createDataFrame(rows, "g string, t int, i int, s string, w int")
+    got = {r.i: (r._pos, r.prev_s, r._running) for r in stats.ordered_positions(
+        df, ["g"], ["t", "i"], prev=["s"], running="w", parts=7
+    ).collect()}
+    by = defaultdict(list)
+    for r in rows:
+        by[r[0]].append(r)
+    expected = {}
+    for group in by.values():
+        group.sort(key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        total = 0
+        for pos, r in enumerate(group, 1):
+            total += r[4]
+            expected[r[2]] = (pos, group[pos - 2][3] if pos > 1 else None, total)
+    assert got == expected
+
+
 def test_top_k(spark):
     df = spark.createDataFrame([(f"t{i}", float(i % 7)) for i in range(100)], "k string, v double")
     got = [(r.k, r._rank) for r in stats.top_k(df, 5, F.col("v").desc(), F.col("k").asc()).orderBy("_rank").collect()]
