@@ -7,6 +7,15 @@ against what was stored. Everything runs as Spark DataFrame, SQL and
 Structured Streaming jobs; the driver only sees cursors, schemas and reports.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from tenantlake.session import configure_session, workspace_dir
 
+# The few Python functions that run on executors (the row-generator table
+# function, the late-file state function) are shipped by value, so workers
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["configure_session", "workspace_dir"]
