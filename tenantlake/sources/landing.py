@@ -114,13 +114,19 @@ def lines(file_df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def classified(line_df: DataFrame) -> DataFrame:
-    """Lines with ``class`` and, for object lines, ``payload`` (map<string, variant>)."""
+    """Lines with ``class`` and, for object lines, ``payload`` (map<string, variant>).
+
+    ``class`` and ``payload`` come out of a one-row generator. A later filter
+    on the class cannot be pushed below a generator, so the parse is not
+    inlined into that filter and run a second time; filters on file columns
+    (folder, tags) still move below it, ahead of the parse.
+    """
     text = J.parse_ready_text("value")
     df = line_df.withColumn("_text", text).withColumn("_w", J.wrapped_variant("_text"))
-    df = df.withColumn("class", J.line_class("valid_utf8", "_text", "_w"))
-    return df.withColumn(
-        "payload", F.when(F.col("class") == J.OBJECT, J.payload_map("_w"))
-    ).drop("_text", "_w")
+    df = df.withColumn("_class", J.line_class("valid_utf8", "_text", "_w"))
+    cls = F.col("_class")
+    parsed = F.struct(cls.alias("class"), F.when(cls == J.OBJECT, J.payload_map("_w")).alias("payload"))
+    return df.select(*line_df.columns, F.inline(F.array(parsed)))
 
 
 def records(listing: DataFrame, folder: str | None = DEFAULT_FOLDER, keep: tuple[str, ...] = ()) -> DataFrame:
