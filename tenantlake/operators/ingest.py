@@ -77,7 +77,7 @@ def new_target(spark: SparkSession, table: str = "records", namespace: str | Non
 def with_row_ids(recs: DataFrame) -> DataFrame:
     """Adds ``_row_id`` to every line: path, line bytes and occurrence among equal lines of the file."""
     recs = recs.withColumn("_line_sha", F.sha2(F.col("raw_line"), 256))
-    recs = ST.occurrence_number(recs, ("path", "_line_sha"), "line_no", "_occurrence")
+    recs = ST.occurrence_number(recs, ("path", "_line_sha"), "line_no", "_occurrence", null_keys=False)
     rid = F.sha2(F.concat_ws("/", F.col("_source_full"), F.col("_line_sha"), F.col("_occurrence").cast("string")), 256)
     return recs.withColumn(ROW_ID, rid).drop("_line_sha", "_occurrence")
 
