@@ -26,7 +26,6 @@ from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField,
 from tenantlake.functions import jsonvalues as J
 from tenantlake.functions import paths as P
 from tenantlake.operators import schema as SC
-from tenantlake.operators import stats as ST
 from tenantlake.operators import tables as T
 from tenantlake.session import unique_name, workspace_dir
 from tenantlake.sources import landing
@@ -77,7 +76,12 @@ def new_target(spark: SparkSession, table: str = "records", namespace: str | Non
 def with_row_ids(recs: DataFrame) -> DataFrame:
     """Adds ``_row_id`` to every line: path, line bytes and occurrence among equal lines of the file."""
     recs = recs.withColumn("_line_sha", F.sha2(F.col("raw_line"), 256))
-    recs = ST.occurrence_number(recs, ("path", "_line_sha"), "line_no", "_occurrence", null_keys=False)
+    # A file's lines all come from one content cell, so a group of equal lines
+    # is never larger than one file and is already in one task. One window
+    # (which spills to disk when a group is large) numbers them on the lines'
+    # existing partitioning by path: no join and no second pass over the input.
+    within_file = Window.partitionBy("path", "_line_sha").orderBy("line_no")
+    recs = recs.withColumn("_occurrence", F.row_number().over(within_file))
     rid = F.sha2(F.concat_ws("/", F.col("_source_full"), F.col("_line_sha"), F.col("_occurrence").cast("string")), 256)
     return recs.withColumn(ROW_ID, rid).drop("_line_sha", "_occurrence")
 
