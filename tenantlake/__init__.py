@@ -4,7 +4,7 @@ The package reads landing zones of tenant-tagged JSON Lines exports, classifies
 and parses every line, loads records into append-only tables with lineage
 columns, tracks sync cursors, and audits what writers and exporters claim
 against what was stored. Everything runs as Spark DataFrame, SQL and
-Structured Streaming jobs; the driver only sees cursors, schemas and reports.
+Structured Streaming jobs; the Spark driver only sees cursors, schemas and reports.
 """
 
 import sys

@@ -43,6 +43,8 @@ def connected_files(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         labels = new.drop("_moved")
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"file clusters did not settle within {max_rounds} label rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").where(F.col("cluster_size") >= 2).select(
         "path", F.col("label").alias("cluster_id"), "cluster_size"

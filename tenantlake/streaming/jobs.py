@@ -145,7 +145,7 @@ LATE_SCHEMA = "path string, folder string, org_id string, sync_ts string, newest
 LATE_STATE = "last_time timestamp, max_at_last string, max_before_last string"
 
 
-def _judge_arrivals(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _mark_late_arrivals(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Files of one folder and tenant in arrival order against the greatest sync tag that arrived before each."""
     files = pd.concat(list(batches)).sort_values(["modification_time", "path"])
     last_time, at_last, before_last = state.get if state.exists else (None, None, None)
@@ -169,13 +169,13 @@ def late_files_stream(stream: DataFrame, table: str, location: str, checkpoint:
 
     State per (folder, tenant) is three values: the latest arrival time seen,
     the greatest sync tag at that time, and the greatest before it; files
-    sharing one arrival time never judge each other.
+    sharing one arrival time never mark each other late.
     """
     files = landing.files(stream).where(
         F.col("eligible") & F.col("org_id").isNotNull() & F.col("sync_ts").isNotNull() & (F.col("sync_ts") != "")
     ).select("path", "folder", "org_id", "sync_ts", "modification_time")
     alerts = files.groupBy("folder", "org_id").applyInPandasWithState(
-        _judge_arrivals, LATE_SCHEMA, LATE_STATE, "append", GroupStateTimeout.NoTimeout
+        _mark_late_arrivals, LATE_SCHEMA, LATE_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
