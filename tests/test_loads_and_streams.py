@@ -51,7 +51,10 @@ def _split_listing(folder, parts):
     for i in range(parts):
         chunk = table.slice(i * step, step)
         if chunk.num_rows:
-            pq.write_table(chunk, os.path.join(out, f"part-{i:03d}.parquet"))
+            name = os.path.join(out, f"part-{i:03d}.parquet")
+            pq.write_table(chunk, name)
+            # A file stream takes files oldest first; distinct whole-second times keep that order exact.
+            os.utime(name, (1_000_000_000 + i, 1_000_000_000 + i))
     return out
 
 
