@@ -14,11 +14,11 @@ from tenantlake.streaming import jobs
 
 
 def test_worker_functions_load_without_the_package():
-    payload = cloudpickle.dumps((generated.TenantRowGenerator.func, jobs._judge_arrivals))
+    payload = cloudpickle.dumps((generated.TenantRowGenerator.func, jobs._mark_late_arrivals))
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     probe = (
         "import pickle, sys\n"
-        "gen, judge = pickle.loads(sys.stdin.buffer.read())\n"
+        "gen, mark = pickle.loads(sys.stdin.buffer.read())\n"
         "assert 'tenantlake' not in sys.modules\n"
         "rows = list(gen().eval(3, 'org', 'writer', 'seed'))\n"
         "assert len(rows) == 3 and all(r[1] == 'org' for r in rows)\n"
