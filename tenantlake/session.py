@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings every job in the package assumes.
 REQUIRED_CONF = {
@@ -53,6 +53,18 @@ def workspace_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tenantlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint root, and read back.
+
+    Cuts the lineage like a reliable checkpoint does, but compressed and with
+    column pruning: later steps read it instead of computing ``df`` again, also
+    after an executor is lost.
+    """
+    path = workspace_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe identifier that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
