@@ -13,11 +13,15 @@ Documents with equal sets are one class from the start. In a bucket of candidate
 the member with most company is compared with all others first; whatever one
 comparison has joined needs no other, so a bucket of mutual near copies costs one
 pair per member, not one per pair. Buckets that still hold unjoined members go
-round again with further members until every pair is either joined or compared.
+round again with further members until every pair is either joined or compared; bitmaps
+of the sets rule out most pairs that are not similar enough before the sets are read.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -29,6 +33,8 @@ from tenantlake.session import configure_session, stored
 
 # 32 bands of 5 coordinates miss a pair of similarity 0.8 about three times in a million.
 BANDS, BAND_ROWS = 32, 5
+# Parities of the shingles in each of 512 hash classes: a bound on how far two sets differ.
+BITMAP_WORDS = 8
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -91,7 +97,12 @@ def _full_sets(shingle: int):
         for batch in text_slices(batches):
             sets = [s.view(np.int64) for s in shingle_sets(hasher, batch["text"], shingle)]
             ends = np.cumsum([0, *map(len, sets)])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets)))})
+            bits = np.stack([np.bincount(s & (64 * BITMAP_WORDS - 1), minlength=64 * BITMAP_WORDS) & 1 for s in sets]).astype(np.uint8)
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"],
+                "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets))),
+                "bitmap": pa.array(list(np.packbits(bits, axis=1).view(np.int64)), pa.list_(pa.int64())),
+            })
 
     return run
 
@@ -131,14 +142,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
     members = members.drop("size").join(company, "doc_id").withColumn("component", F.col("doc_id"))
 
-    sets = stored(named.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_full_sets(shingle), "doc_id long, shingles array<long>"), "shingles")
+    sets = stored(named.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_full_sets(shingle), "doc_id long, shingles array<long>, bitmap array<long>"), "shingles")
+    members = stored(members.join(sets.select("doc_id", "bitmap"), "doc_id"), "buckets")
     links, pivots = None, 4
     while not members.isEmpty():
         order = Window.partitionBy("bucket").orderBy(F.desc("company"), "doc_id")
         chosen = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-        pivot = chosen.select("bucket", F.col("doc_id").alias("pivot"), F.col("n").alias("pn"), F.col("component").alias("pc"))
-        near_size = F.least("n", "pn") * 100 >= F.greatest("n", "pn") * percent
-        pairs = members.join(pivot, "bucket").where((F.col("component") != F.col("pc")) & near_size)
+        pivot = chosen.select("bucket", F.col("doc_id").alias("pivot"), F.col("n").alias("pn"), F.col("bitmap").alias("pb"), F.col("component").alias("pc"))
+        # Each differing bit takes a differing shingle, and sets this similar differ in few.
+        differing = reduce(add, (F.bit_count(F.get("bitmap", F.lit(i)).bitwiseXOR(F.get("pb", F.lit(i)))) for i in range(BITMAP_WORDS)))
+        possible = differing * (100 + percent) <= (F.col("n") + F.col("pn")) * (100 - percent)
+        pairs = members.join(pivot, "bucket").where((F.col("component") != F.col("pc")) & possible)
         found = _confirmed(pairs.select("pivot", F.col("doc_id").alias("member")).distinct(), sets, percent)
         links = stored(found if links is None else found.union(links), "links")
         components = stored(connected_components(links, "pivot", "member"), "components")
@@ -147,7 +161,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         rest = rest.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         split = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         members = stored(rest.join(split, "bucket", "left_semi"), "buckets")
-        pivots = min(16 * pivots, 1000)
+        pivots = 1000
 
     classes = classes.select("set_sum", "set_xor", F.col("c.doc_id").alias("node"))
     if links is not None:
