@@ -175,21 +175,23 @@ def json_id(value, schema=None) -> Column:
 
 
 def json_instant(value, schema=None) -> Column:
-    """An ISO-8601 date-time string as a timestamp (UTC unless it carries an offset)."""
-    return _col(json_string(value, schema)).try_cast("timestamp")
+    """An ISO-8601 date-time string as a timestamp (UTC unless it carries an offset); a time without a date is none."""
+    text = _col(json_string(value, schema))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), text.try_cast("timestamp"))
 
 
 # A decimal number written as text, e.g. "1234.50" or "-3e2".
 NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def json_decimal_amount(value, schema=None) -> Column:
-    """A finite JSON number, or a string reading as a decimal number, as decimal(38,10)."""
+def json_decimal_amount(value, schema=None, scale: int = 10) -> Column:
+    """A finite JSON number, or a string reading as a decimal number, as decimal(38, scale); null if it has no room there."""
+    kind = f"decimal(38,{scale})"
     v = _col(value)
     s = _schema(v, schema)
     text = F.trim(json_string(v, s))
-    return F.when(_is_number(s) & ~_is_nan_stand_in(v, s), F.try_variant_get(v, "$", "decimal(38,10)")).when(
-        text.rlike(NUMERIC_TEXT), text.try_cast("decimal(38,10)")
+    return F.when(_is_number(s) & ~_is_nan_stand_in(v, s), F.try_variant_get(v, "$", kind)).when(
+        text.rlike(NUMERIC_TEXT), text.try_cast(kind)
     )
 
 

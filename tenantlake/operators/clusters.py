@@ -1,11 +1,9 @@
 """Grouping landing files that share content, exactly or nearly.
 
 Files and the keys they contain (a line digest, or a MinHash band) form a
-bipartite graph; clusters are its connected components. Components are found
-by label propagation: every file starts with its own path as label, each key
-takes the smallest label of its files, each file the smallest label of its
-keys, until nothing changes. Only (file, key) edges are stored, never pairs
-of files, so a key shared by a third of all files costs one row per file.
+bipartite graph; clusters are its connected components. Only links to the first
+file of each key are stored, never all pairs of files, so a key shared by a third
+of all files costs one row per file.
 """
 
 from __future__ import annotations
@@ -14,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.functions import jsonvalues as J
-from tenantlake.session import checkpoint_root
+from tenantlake.operators.components import connected_components
+from tenantlake.session import stored
 from tenantlake.sources import landing
 
 # MinHash signature size and banding: 16 bands of 4 rows.
@@ -22,33 +21,20 @@ MINHASH_FUNCTIONS = 64
 BAND_ROWS = 4
 
 
-def connected_files(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_files(edges: DataFrame) -> DataFrame:
     """Components of a (path, key) edge list: path, cluster_id (smallest path), cluster_size.
 
-    Keys held by a single file link nothing and are dropped first.
+    Each file is linked to the first file of every key it holds; keys held by a single file link nothing.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select("path", "key").distinct()
-    shared = e.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("key")
-    e = e.join(shared, "key", "left_semi").checkpoint(eager=True)
-    labels = e.select("path").distinct().withColumn("label", F.col("path")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = e.join(labels, "path").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = e.join(key_label, "key").groupBy("path").agg(F.min("klabel").alias("plabel"))
-        new = labels.join(proposed, "path", "left").select(
-            "path", F.least("label", F.coalesce("plabel", "label")).alias("label"), (F.col("plabel") < F.col("label")).alias("_moved")
-        ).checkpoint(eager=True)
-        moved = new.where("_moved").limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"file clusters did not settle within {max_rounds} label rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").where(F.col("cluster_size") >= 2).select(
-        "path", F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    held = edges.select("path", "key").distinct()
+    first = held.groupBy("key").agg(F.min("path").alias("first"))
+    return _clusters(held.join(first, "key").select("path", "first"))
+
+
+def _clusters(links: DataFrame) -> DataFrame:
+    groups = stored(connected_components(links, "path", "first"), "file-clusters")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("path"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
 def duplicate_content_clusters(listing: DataFrame, min_bytes: int = 20) -> DataFrame:
@@ -66,24 +52,25 @@ def minhash_signatures(listing: DataFrame, functions: int = MINHASH_FUNCTIONS) -
     return lines.groupBy("path", "folder").agg(*mins)
 
 
-def near_duplicate_files(listing: DataFrame, band_rows: int = BAND_ROWS, functions: int = MINHASH_FUNCTIONS) -> DataFrame:
+def near_duplicate_files(listing: DataFrame, band_rows: int = BAND_ROWS, functions: int = MINHASH_FUNCTIONS, alike: float = 0.6) -> DataFrame:
     """Clusters of files of a folder whose line sets are alike (MinHash locality-sensitive hashing).
 
-    Files sharing any band of their signature are linked; clusters are the
-    connected components. ``similarity`` estimates each file's Jaccard
-    similarity of lines with the cluster's first file (signature agreement).
-    With 16 bands of 4 rows, pairs above about 0.6 similarity are linked with
-    high probability and pairs below 0.3 rarely.
+    A file is compared with the first file of each signature band it shares, and
+    linked where their signatures agree on at least ``alike`` of all positions;
+    clusters are the connected components. ``similarity`` estimates each file's
+    Jaccard similarity of lines with the cluster's first file in the same way.
     """
-    sig = minhash_signatures(listing, functions).persist()
+    sig = stored(minhash_signatures(listing, functions), "file-signatures")
     bands = functions // band_rows
     band_keys = [
         F.concat_ws(":", "folder", F.lit(b), F.xxhash64(*[F.col(f"m{b * band_rows + j}") for j in range(band_rows)]).cast("string"))
         for b in range(bands)
     ]
     edges = sig.select("path", F.explode(F.array(*band_keys)).alias("key"))
-    clusters = connected_files(edges)
-    root = sig.select(F.col("path").alias("cluster_id"), *[F.col(f"m{i}").alias(f"r{i}") for i in range(functions)])
-    joined = clusters.join(sig, "path").join(root, "cluster_id")
-    agree = sum((F.col(f"m{i}") == F.col(f"r{i}")).cast("int") for i in range(functions))
-    return joined.select("path", "cluster_id", "cluster_size", (agree / F.lit(float(functions))).alias("similarity"))
+    first = edges.groupBy("key").agg(F.min("path").alias("first"))
+    pairs = edges.join(first, "key").where("path <> first").select("path", "first").distinct()
+    agree = sum((F.col(f"m{i}") == F.col(f"r{i}")).cast("int") for i in range(functions)) / F.lit(float(functions))
+    other = lambda name: sig.select(F.col("path").alias(name), *[F.col(f"m{i}").alias(f"r{i}") for i in range(functions)])
+    clusters = _clusters(pairs.join(sig, "path").join(other("first"), "first").where(agree >= alike).select("path", "first"))
+    joined = clusters.join(sig, "path").join(other("cluster_id"), "cluster_id")
+    return joined.select("path", "cluster_id", "cluster_size", agree.alias("similarity"))

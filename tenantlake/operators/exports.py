@@ -112,28 +112,34 @@ def export_completeness_by_month(reconciled: DataFrame) -> DataFrame:
     )
 
 
-def export_volume_anomalies(reconciled: DataFrame, threshold: float = 3.5) -> DataFrame:
+def export_volume_anomalies(
+    reconciled: DataFrame, threshold: float = 3.5, own_history: int = 5, least_spread: float = 0.05
+) -> DataFrame:
     """Exports whose landed record count is far from the tenant's usual volume for the folder.
 
-    The usual volume is the median of log(1 + records) over the tenant's
-    landed exports of that folder; distance is measured in median absolute
-    deviations (a robust z-score, scaled by 1.4826 to match a standard
-    deviation). Needs at least five exports per tenant and folder.
+    The usual volume is the median of log(1 + records) over the tenant's landed
+    exports of that folder, or over all tenants' while the tenant has fewer than
+    ``own_history`` of them. Distance is measured in median absolute deviations (a
+    robust z-score, scaled by 1.4826 to match a standard deviation), of
+    ``least_spread`` at least, so that a tenant with constant volumes is judged too.
     """
     landed = reconciled.where(F.col("landed_files") > 0).select(
         "folder", "org_id", "sync_ts", "landed_records", "expected_records",
         F.log1p(F.col("landed_records").cast("double")).alias("_v"),
     )
     keys = ["folder", "org_id"]
-    med = stats.median_of(landed, keys, "_v", "_median")
-    dev = stats.join_on(landed, med, keys).withColumn("_dev", F.abs(F.col("_v") - F.col("_median")))
-    mad = stats.median_of(dev, keys, "_dev", "_mad").drop("n")
-    out = stats.join_on(dev, mad, keys)
-    z = F.when(F.col("_mad") > 0, (F.col("_v") - F.col("_median")) / (F.lit(1.4826) * F.col("_mad")))
-    out = out.withColumn("robust_z", z)
+    own = stats.median_of(landed, keys, "_v", "_own")
+    common = stats.median_of(landed, ["folder"], "_v", "_common").drop("n")
+    out = stats.join_on(stats.join_on(landed, own, keys), common, ["folder"])
+    out = out.withColumn("_median", F.when(F.col("n") < own_history, F.col("_common")).otherwise(F.col("_own")))
+    out = out.withColumn("_dev", F.abs(F.col("_v") - F.col("_median"))).drop("n")
+    own = stats.median_of(out, keys, "_dev", "_own_mad")
+    common = stats.median_of(out, ["folder"], "_dev", "_common_mad").drop("n")
+    out = stats.join_on(stats.join_on(out, own, keys), common, ["folder"])
+    mad = F.when(F.col("n") < own_history, F.col("_common_mad")).otherwise(F.col("_own_mad"))
+    out = out.withColumn("robust_z", (F.col("_v") - F.col("_median")) / (F.lit(1.4826) * F.greatest(mad, F.lit(least_spread))))
     direction = (
-        F.when(F.col("n") < 5, F.lit(None))
-        .when(F.col("robust_z") > threshold, F.lit("high"))
+        F.when(F.col("robust_z") > threshold, F.lit("high"))
         .when(F.col("robust_z") < -threshold, F.lit("low"))
     )
     return out.select(

@@ -8,6 +8,7 @@ each load is its own commit into its own ``_load_id`` partition.
 from __future__ import annotations
 
 import concurrent.futures as cf
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,8 @@ TABLE_SCHEMA = StructType(
         StructField("_load_id", StringType()),
     ]
 )
-# Commit attempts per load before a writer gives up.
-MAX_ATTEMPTS = 5
+# Marks of errors that come from another writer or the file system, so that the same load can succeed later.
+PASSING_ERRORS = ("java.io.", "FileNotFoundException", "FileAlreadyExistsException", "java.net.", "CONCURRENT")
 
 
 @dataclass
@@ -96,14 +97,17 @@ def overlap_groups(log: DataFrame, load_ids: set[str]) -> list[list[str]]:
 
 
 def _commit_with_retry(frame: DataFrame, name: str, load_id: str) -> int:
-    for attempt in range(1, MAX_ATTEMPTS + 1):
+    """Commit a load, again after every passing conflict; returns the attempts. Errors that would recur are raised."""
+    attempt = 1
+    while True:
         try:
             T.append_load(frame, name, load_id)
             return attempt
-        except Exception:
-            if attempt == MAX_ATTEMPTS:
+        except Exception as error:
+            if not any(mark in str(error) for mark in PASSING_ERRORS):
                 raise
-    return MAX_ATTEMPTS
+            time.sleep(min(60, 0.1 * 2**attempt))
+            attempt += 1
 
 
 def append_concurrent(
@@ -146,7 +150,7 @@ def append_parallel(
             T.append_load(frame, table.name, load_id)
             return load_id, "ok", None
         except Exception as exc:
-            return load_id, "failed", f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+            return load_id, "failed", f"{type(exc).__name__}: {exc}"
 
     with cf.ThreadPoolExecutor(max_workers=max_parallel) as pool:
         outcomes = list(pool.map(lambda kv: run(*kv), batches.items()))

@@ -180,11 +180,13 @@ def invoices_per_tenant_since_cursor(listing: DataFrame, cursor: str = "2001-01-
 
     Lines are first summed per file (a hash aggregate on the file, which the
     line split is already partitioned by), so the tenant-level aggregate with
-    its text maximum only sees one row per file.
+    its text maximum only sees one row per file. A total that no 64-bit number holds is null.
     """
     objects = landing.object_records(listing, landing.DEFAULT_FOLDER).where(~P.text_below("sync_ts", cursor))
     total = J.with_fields(objects, "payload", {"_total": "Total"})
-    cents = F.round(J.json_decimal_amount(*J.typed("_total")) * 100, 0).cast("bigint")
+    # Rounded once, from all digits where they fit; very large amounts have few decimals.
+    amount = F.coalesce(*[F.round(J.json_decimal_amount(*J.typed("_total"), scale), 2).try_cast("decimal(38,2)") for scale in (18, 2)])
+    cents = (amount * 100).try_cast("decimal(38,0)")
     per_file = (
         total.select("path", "org_id", "sync_ts", cents.alias("_cents"))
         .groupBy("path", "org_id", "sync_ts")
@@ -192,6 +194,6 @@ def invoices_per_tenant_since_cursor(listing: DataFrame, cursor: str = "2001-01-
     )
     return per_file.groupBy("org_id").agg(
         F.sum("_n").cast("bigint").alias("cnt"),
-        F.coalesce(F.sum("_cents"), F.lit(0)).cast("bigint").alias("total_cents"),
+        F.coalesce(F.sum("_cents"), F.lit(0)).try_cast("bigint").alias("total_cents"),
         F.max(F.when(F.col("sync_ts") != "", F.col("sync_ts"))).alias("last_sync_ts"),
     )

@@ -30,6 +30,17 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("path", "modification_time", "length", "content")
 
 
+def relative_files(files: DataFrame, root: str) -> DataFrame:
+    """Rows of the ``binaryFile`` source as a landing listing, with paths relative to ``root``."""
+    plain = lambda path: F.regexp_replace(path, "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    base = F.concat(F.regexp_replace(plain(F.lit(root)), "/+$", ""), F.lit("/"))
+    path = plain("path")
+    return files.select(
+        F.when(F.startswith(path, base), F.substring(path, F.length(base) + 1, F.length(path))).otherwise(path).alias("path"),
+        F.col("modificationTime").alias("modification_time"), "length", "content",
+    )
+
+
 def read_landing_root(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Every file under ``root`` at any depth, with paths relative to ``root``.
 
@@ -40,15 +51,7 @@ def read_landing_root(spark: SparkSession, root: str, glob: str | None = None) -
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(root)
-    base = spark.createDataFrame([(root,)], "root string").select(
-        F.regexp_replace(F.col("root"), "/+$", "").alias("root")
-    ).first()["root"]
-    rel = F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B"))
-    rel = F.regexp_replace(rel, r"^file:(//)?", "")
-    base_plain = base.replace("file://", "").replace("file:", "")
-    rel = F.when(rel.startswith(base_plain + "/"), rel.substr(len(base_plain) + 2, 1 << 30)).otherwise(rel)
-    return df.select(rel.alias("path"), "modification_time", "length", "content")
+    return relative_files(reader.load(root), root)
 
 
 def spread(df: DataFrame) -> DataFrame:

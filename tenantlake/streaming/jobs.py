@@ -38,14 +38,16 @@ def stream_listing(spark: SparkSession, folder: str, pattern: str = "*", max_fil
 def stream_landing_root(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """A real landing root as a stream of landing-file rows, oldest files first."""
     configure_session(spark)
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true").option("latestFirst", "false")
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    reader = reader.option("recursiveFileLookup", "true").option("latestFirst", "false")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    df = reader.load(root)
-    base = root.rstrip("/").replace("file://", "").replace("file:", "")
-    rel = F.regexp_replace(F.url_decode(F.regexp_replace("path", r"\+", "%2B")), r"^file:(//)?", "")
-    rel = F.when(rel.startswith(base + "/"), rel.substr(len(base) + 2, 1 << 30)).otherwise(rel)
-    return df.select(rel.alias("path"), "modification_time", "length", "content")
+    return landing.relative_files(reader.load(root), root)
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that the checkpoint gives its stream: kept over restarts, and another one for every new checkpoint."""
+    return spark.read.json(f"{checkpoint}/metadata").first()["id"]
 
 
 def batch_load_id(query_id: str, batch_id: int) -> str:
@@ -65,7 +67,7 @@ def ingest_stream(stream: DataFrame, target: IG.Target, checkpoint: str, folder:
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         recs = IG.with_row_ids(landing.records(batch, folder))
-        IG.store(spark, recs, target, batch_load_id(target.name, batch_id))
+        IG.store(spark, recs, target, batch_load_id(stream_id(spark, checkpoint), batch_id))
 
     run_to_end(stream.writeStream.foreachBatch(load), checkpoint)
 
@@ -78,7 +80,7 @@ def quarantine_stream(stream: DataFrame, table: str, location: str, checkpoint:
         bad = landing.records(batch, folder).where(F.col("class") != J.OBJECT).select(
             "_source_full", "line_no", "raw_line", F.col("class").alias("reason"), F.lit(None).cast("string").alias(IG.ROW_ID)
         )
-        T.append_load(bad, table, batch_load_id(table, batch_id))
+        T.append_load(bad, table, batch_load_id(stream_id(spark, checkpoint), batch_id))
 
     run_to_end(stream.writeStream.foreachBatch(load), checkpoint)
 
@@ -181,7 +183,7 @@ def late_files_stream(stream: DataFrame, table: str, location: str, checkpoint:
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         T.ensure_table(spark, table, batch.schema.add(T.LOAD_ID, "string"), (T.LOAD_ID,), location=location)
-        T.append_load(batch, table, batch_load_id(table, batch_id))
+        T.append_load(batch, table, batch_load_id(stream_id(spark, checkpoint), batch_id))
 
     run_to_end(alerts.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
 
