@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MOST_WORDS = 1_500_000  # remembered by a process before it starts afresh
+MOST_WORDS = 800_000  # remembered by a process before it starts afresh
+ENCODED_AT_ONCE = 20_000  # words; the tokenizer keeps much more than the ids until it is done
 
 
 def worker_memory(name: str, make):
@@ -68,7 +69,8 @@ class WordEncoder:
         if len(self.place) + len(known) > MOST_WORDS:
             self.forget()
         if new := [w for w in known if w not in self.place]:
-            self._learn(new)
+            for i in range(0, len(new), ENCODED_AT_ONCE):
+                self._learn(new[i : i + ENCODED_AT_ONCE])
         at = np.array([self.place[w] for w in known], np.int64)[coded.indices.to_numpy()] if known else np.zeros(0, np.int64)
         size = self.size[at]
         ends = np.concatenate([[0], np.cumsum(size)])
