@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     sets = stored(named.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_full_sets(shingle), "doc_id long, shingles array<long>, bitmap array<long>"), "shingles")
     members = stored(members.join(sets.select("doc_id", "bitmap"), "doc_id"), "buckets")
-    links, pivots = None, 4
+    components, pivots = None, 4
     while not members.isEmpty():
         order = Window.partitionBy("bucket").orderBy(F.desc("company"), "doc_id")
         chosen = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
@@ -154,7 +154,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         possible = differing * (100 + percent) <= (F.col("n") + F.col("pn")) * (100 - percent)
         pairs = members.join(pivot, "bucket").where((F.col("component") != F.col("pc")) & possible)
         found = _confirmed(pairs.select("pivot", F.col("doc_id").alias("member")).distinct(), sets, percent)
-        links = stored(found if links is None else found.union(links), "links")
+        # What earlier rounds have joined goes on as one link for each document.
+        links = found if components is None else found.union(components.select("component", "node"))
         components = stored(connected_components(links, "pivot", "member"), "components")
         # A pivot has met its whole bucket; what is left matters only where two components remain.
         rest = members.join(chosen.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti").drop("component")
@@ -164,7 +165,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         pivots = 1000
 
     classes = classes.select("set_sum", "set_xor", F.col("c.doc_id").alias("node"))
-    if links is not None:
+    if components is not None:
         classes = classes.join(components, "node", "left")
     else:
         classes = classes.withColumn("component", F.col("node"))
