@@ -90,7 +90,15 @@ def exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def _ensure_tables(spark: SparkSession, target: Target, payload: StructType) -> StructType:
+def payload_schema(spark: SparkSession, target: Target) -> StructType:
+    """The payload columns that the data table has; none for a missing table."""
+    if not exists(spark, target.name):
+        return StructType([])
+    own = {*landing.LINEAGE_COLUMNS, ROW_ID, T.LOAD_ID}
+    return StructType([f for f in T.table_schema(spark, target.name).fields if f.name not in own])
+
+
+def ensure_tables(spark: SparkSession, target: Target, payload: StructType) -> StructType:
     """Create the data and quarantine tables if absent, or add new payload columns; returns the stored payload schema."""
     if not exists(spark, target.name):
         schema = StructType([*LINEAGE_SCHEMA.fields, *payload.fields,
@@ -104,19 +112,25 @@ def _ensure_tables(spark: SparkSession, target: Target, payload: StructType) ->
             cols = ", ".join(f"{T.quote(f.name)} {f.dataType.simpleString()}" for f in new)
             spark.sql(f"ALTER TABLE {T.quote(target.name)} ADD COLUMNS ({cols})")
     T.ensure_table(spark, target.quarantine, QUARANTINE_SCHEMA, (T.LOAD_ID,), location=target.location + "__quarantine")
-    stored = T.table_schema(spark, target.name)
-    skip = {*landing.LINEAGE_COLUMNS, ROW_ID, T.LOAD_ID}
-    return StructType([f for f in stored.fields if f.name not in skip])
+    return payload_schema(spark, target)
 
 
 def store(spark: SparkSession, recs: DataFrame, target: Target, load_id: str | None = None) -> LoadResult:
-    """Append classified lines (with ``_row_id``) as one load: objects to the table, the rest to quarantine."""
+    """Append classified lines (with ``_row_id``) as one load: objects to the table, the rest to quarantine.
+
+    New keys add columns. Columns keep their types; values that do not fit go to ``<key>_raw`` as JSON text.
+    """
     load_id = load_id or T.new_load_id()
     recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         objects = recs.where(F.col("class") == J.OBJECT)
-        stored_payload = _ensure_tables(spark, target, SC.infer_payload_schema(objects))
-        rows = objects.select(*SC.lineage_columns(), *SC.payload_columns(objects, stored_payload), ROW_ID)
+        incoming = SC.infer_payload_schema(objects)
+        older = set(payload_schema(spark, target).fieldNames())
+        values = SC.stored_values(objects, ensure_tables(spark, target, incoming), incoming, older)
+        diverted = [name for name in values if name not in payload_schema(spark, target).fieldNames()]
+        if diverted:
+            ensure_tables(spark, target, StructType([StructField(name, StringType()) for name in diverted]))
+        rows = objects.select(*SC.lineage_columns(), *[value.alias(name) for name, value in values.items()], ROW_ID)
         seen = Observation(f"load_{load_id}")
         T.append_load(rows.observe(seen, F.count(F.lit(1)).alias("rows")), target.name, load_id)
         bad = Observation(f"quarantine_{load_id}")
@@ -161,8 +175,9 @@ def ingest_incremental(
     """One incremental run: skip files below the stored cursor unread, append only unseen line occurrences.
 
     The cursor is read once from the target at the start and passed as a
-    literal, so the file filter is applied before any content is read. A
-    retried load id is left out of both the cursor and the duplicate check.
+    literal, so the file filter is applied before any content is read. Lines
+    are compared with the stored lines of the same files only. A retried load
+    id is left out of both the cursor and the duplicate check.
     """
     cursor = stored_cursor(spark, target, initial, exclude_load=load_id)
     files = landing.eligible_files(listing, folder)
@@ -170,14 +185,14 @@ def ingest_incremental(
     kept = files.where(~P.text_below("sync_ts", cursor))
     recs = with_row_ids(landing.classified(landing.lines(kept)))
     if exists(spark, target.name):
-        stored = spark.table(T.quote(target.name))
-        stored_q = spark.table(T.quote(target.quarantine)) if exists(spark, target.quarantine) else None
+        columns = ("_source_full", ROW_ID, T.LOAD_ID)
+        seen = spark.table(T.quote(target.name)).select(*columns)
+        if exists(spark, target.quarantine):
+            seen = seen.unionByName(spark.table(T.quote(target.quarantine)).select(*columns))
         if load_id:
-            stored = stored.where(F.col(T.LOAD_ID) != F.lit(load_id))
-        seen = stored.select(ROW_ID)
-        if stored_q is not None:
-            seen = seen.unionByName(stored_q.select(ROW_ID))
-        recs = recs.join(seen, ROW_ID, "left_anti")
+            seen = seen.where(F.col(T.LOAD_ID) != F.lit(load_id))
+        seen = seen.join(kept.select("_source_full").distinct(), "_source_full", "left_semi")
+        recs = recs.join(seen.select(ROW_ID), ROW_ID, "left_anti")
     result = store(spark, recs, target, load_id)
     result.skipped_files = skipped
     return result

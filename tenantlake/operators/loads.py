@@ -58,6 +58,15 @@ def batch_order(rows: DataFrame, log: DataFrame) -> list[str]:
     return [r["load_id"] for r in ordered.select("load_id").toLocalIterator()]
 
 
+def by_load(rows: DataFrame) -> DataFrame:
+    """The batches written once with a folder for each load id, so that committing a load reads only its own rows."""
+    spark = rows.sparkSession
+    batches = rows.where(F.col("load_id").isNotNull()).select(*ROW_COLUMNS, "load_id")
+    path = workspace_dir(spark, "batches")
+    batches.hint("rebalance", "load_id").write.partitionBy("load_id").parquet(path)
+    return spark.read.schema(batches.schema).parquet(path)
+
+
 def batch(rows: DataFrame, load_id: str) -> DataFrame:
     return rows.where(F.col("load_id") == F.lit(load_id)).select(*ROW_COLUMNS)
 
@@ -65,6 +74,7 @@ def batch(rows: DataFrame, load_id: str) -> DataFrame:
 def append_batches(spark: SparkSession, rows: DataFrame, log: DataFrame, table: SharedTable | None = None) -> SharedTable:
     """Commit every batch as its own load, in start order; duplicates accumulate."""
     table = table or create_shared_table(spark)
+    rows = by_load(rows)
     for load_id in batch_order(rows, log):
         T.append_load(batch(rows, load_id), table.name, load_id)
     # Creating the table again with it present keeps every row.
@@ -119,6 +129,7 @@ def append_concurrent(
     partial attempt, so each load ends up stored exactly once.
     """
     table = table or create_shared_table(spark)
+    rows = by_load(rows)
     load_ids = set(batch_order(rows, log))
     with cf.ThreadPoolExecutor(max_workers=max_writers) as pool:
         for group in overlap_groups(log, load_ids):

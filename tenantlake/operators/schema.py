@@ -98,6 +98,59 @@ def payload_columns(objects: DataFrame, schema: StructType) -> list[Column]:
     return [typed_value(J.field("payload", f.name), f.dataType).alias(f.name) for f in schema.fields]
 
 
+def keeps(value: Column, held: DataType, full: Column, wanted: DataType) -> Column:
+    """Whether ``value``, of type ``held``, still says all that ``full`` says: the same value as ``wanted``."""
+    if isinstance(held, StringType):
+        return F.lit(True)
+    if isinstance(held, StructType) and isinstance(wanted, StructType):
+        types = {f.name: f.dataType for f in held.fields}
+        same = F.lit(True)
+        for f in wanted.fields:
+            part = full.getField(f.name)
+            if f.name in types:
+                same = same & keeps(value.getField(f.name), types[f.name], part, f.dataType)
+            else:
+                same = same & part.isNull()
+    elif isinstance(held, ArrayType) and isinstance(wanted, ArrayType):
+        pairs = F.zip_with(value, full, lambda v, w: keeps(v, held.elementType, w, wanted.elementType))
+        same = F.forall(pairs, lambda ok: ok)
+    elif isinstance(held, (StructType, ArrayType)) or isinstance(wanted, (StructType, ArrayType)):
+        same = F.lit(False)
+    else:
+        same = value.try_cast(wanted).eqNullSafe(full)
+    return F.when(full.isNull(), F.lit(True)).when(value.isNull(), F.lit(False)).otherwise(same)
+
+
+def stored_values(objects: DataFrame, stored: StructType, incoming: StructType, older: set[str]) -> dict[str, Column]:
+    """Payload values by column name, for a table with the columns ``stored``.
+
+    ``incoming`` is the schema of these records alone and ``older`` names the columns
+    that the table had before them. A value that an older column cannot hold in full
+    is null there; its JSON text goes to ``<key>_raw``, which is among the returned
+    columns only if some value needs it or the table has it. Text columns hold
+    any value, as JSON text.
+    """
+    types = {f.name: f.dataType for f in incoming.fields}
+    columns, texts = {}, {}
+    for f in stored.fields:
+        v = J.field("payload", f.name)
+        value = typed_value(v, f.dataType)
+        wanted = types.get(f.name, f.dataType)
+        if f.name in older and wanted != f.dataType and not isinstance(f.dataType, StringType):
+            ok = fit_condition(J.kind(v), f.dataType) & (value.isNotNull() | (J.kind(v) == "null"))
+            if isinstance(f.dataType, (StructType, ArrayType)):
+                ok = ok & keeps(value, f.dataType, typed_value(v, wanted), wanted)
+            texts[f"{f.name}_raw"] = F.when(v.isNotNull() & ~ok, J.json_text(v))
+            value = F.when(ok, value)
+        columns[f.name] = value
+    if texts:
+        used = objects.agg(*[F.count(text).alias(name) for name, text in texts.items()]).first()
+        for name, text in texts.items():
+            if used[name]:
+                columns[name] = F.coalesce(text, columns[name]) if name in columns else text
+    return columns
+
+
 def lineage_columns() -> list[Column]:
     return [
         F.col("org_id").alias("_org_id"),

@@ -65,10 +65,14 @@ def append_load(df: DataFrame, name: str, load_id: str | None = None) -> str:
 
     The table must be partitioned by ``_load_id`` first. The rows are written
     in one job that replaces only the partitions of this load id: a new id
-    appends, a reused id replaces that load.
+    appends, a reused id replaces that load, also where it now has fewer
+    partitions or no rows.
     """
     spark = df.sparkSession
     configure_session(spark)
+    reused = load_id is not None and not spark.sql(
+        f"SHOW PARTITIONS {quote(name)} PARTITION ({quote(LOAD_ID)} = {_literal(load_id)})"
+    ).isEmpty()
     load_id = load_id or new_load_id()
     target = spark.table(quote(name))
     if LOAD_ID not in target.columns:
@@ -81,9 +85,30 @@ def append_load(df: DataFrame, name: str, load_id: str | None = None) -> str:
         staged = staged.withColumn(c, F.lit(None).cast(target.schema[c].dataType))
     ordered = staged.select(*[F.col(quote(c)).cast(target.schema[c].dataType).alias(c) for c in target.columns])
     ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(quote(name), overwrite=True)
+    if reused:
+        _withdraw_partitions(ordered, name, load_id)
     return load_id
 
 
+def _literal(value: object) -> str:
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _withdraw_partitions(rows: DataFrame, name: str, load_id: str) -> None:
+    """Take partitions of a load that ``rows``, its present content, does not have out of the table.
+
+    Only the catalog entries go; the files stay in the table's folder, where nothing reads them.
+    """
+    spark = rows.sparkSession
+    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    stored = spark.table(quote(name)).where(F.col(LOAD_ID) == F.lit(load_id)).select(*parts).distinct()
+    for old in stored.exceptAll(rows.select(*parts).distinct()).collect():
+        spec = ", ".join(f"{quote(p)} = {_literal(old[p])}" for p in parts)
+        spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS PARTITION ({spec})")
+
+
 def append_path(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), load_id: str | None = None) -> str:
     """Append ``df`` as one load to a plain Parquet folder (no catalog), partitioned by load id first."""
     load_id = load_id or new_load_id()

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tenantlake.operators import ingest as IG
 from tenantlake.operators import invoices as INV
+from tenantlake.operators import schema as SC
 from tenantlake.operators import tables as T
+from tenantlake.plans.inputs import listing
 from tenantlake.session import configure_session, unique_name, workspace_dir
+from tenantlake.sources import landing
 from tenantlake.streaming import jobs as SJ
 
 
@@ -32,7 +35,8 @@ def _landing_stream(spark: SparkSession, data_dir: str, max_files: int | None =
 def ingest_stream(spark: SparkSession, data_dir: str, folder: str = "invoices_v2") -> DataFrame:
     root, ns = _setup(spark, "ingest_stream")
     target = IG.Target(f"{ns}.{folder}", f"{root}/{ns}.db/{folder}")
-    SJ.ingest_stream(_landing_stream(spark, data_dir), target, f"{root}/checkpoint", folder)
+    schema = SC.infer_payload_schema(landing.object_records(listing(spark, data_dir), folder))
+    SJ.ingest_stream(_landing_stream(spark, data_dir), target, f"{root}/checkpoint", folder, schema)
     t = spark.table(T.quote(target.name))
     return t.select(*[T.quote(c) for c in t.columns if c not in (IG.ROW_ID, T.LOAD_ID)])
 

@@ -83,7 +83,7 @@ def append_concurrent_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_parallel_loads(spark: SparkSession, data_dir: str, max_parallel: int = 4) -> DataFrame:
     """One load per logged attempt, at most ``max_parallel`` at a time; logged failures are made to fail."""
-    rows, log = _rows(spark, data_dir), _log(spark, data_dir)
+    rows, log = LD.by_load(_rows(spark, data_dir)), _log(spark, data_dir)
     plan = log.select("load_id", "status").orderBy("started_at", "load_id")
     batches = {}
     for r in plan.toLocalIterator():
@@ -132,7 +132,7 @@ def write_by_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     name = f"{ns}.tenant_rows"
     schema = W.from_records(_rows(spark, data_dir)).schema
     T.ensure_table(spark, name, schema, ("org_id",), location=f"{root}/{ns}.db/tenant_rows")
-    T.insert_rows(W.from_records(_rows(spark, data_dir)).repartition("org_id"), name)
+    T.insert_rows(W.from_records(_rows(spark, data_dir)).hint("rebalance", "org_id"), name)
     return spark.table(T.quote(name)).groupBy("org_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -164,7 +164,7 @@ def append_parquet_dataset(
     """``runs`` sequential batches appended as new loads to a plain Parquet folder, read back."""
     tenants = table(spark, data_dir, "tenants")
     stamp = ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    path = f"{workspace_dir(spark, 'parquet_dataset')}/test_concurrent"
+    path = f"{workspace_dir(spark, 'parquet_dataset')}/tenant_rows"
     for k in range(1, runs + 1):
         T.append_path(GEN.generate_sequential_rows(tenants, n, seed + k, stamp), path)
     schema = "id string, org_id string, value double, ts string, _load_id string"

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from tenantlake.functions import jsonvalues as J
 from tenantlake.operators import ingest as IG
@@ -62,8 +63,17 @@ def run_to_end(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def ingest_stream(stream: DataFrame, target: IG.Target, checkpoint: str, folder: str = landing.DEFAULT_FOLDER) -> None:
-    """Load each micro-batch's files of ``folder`` as one load (data and quarantine tables)."""
+def ingest_stream(
+    stream: DataFrame, target: IG.Target, checkpoint: str, folder: str = landing.DEFAULT_FOLDER, schema: StructType | None = None
+) -> None:
+    """Load each micro-batch's files of ``folder`` as one load (data and quarantine tables).
+
+    ``schema`` declares the payload columns before the stream starts, so that their types
+    do not depend on which records come first. Other keys add columns as they appear.
+    """
+    if schema is not None:
+        IG.ensure_tables(stream.sparkSession, target, schema)
+
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         recs = IG.with_row_ids(landing.records(batch, folder))
