@@ -36,14 +36,18 @@ def pack(lengths: np.ndarray, free: np.ndarray, room: int, segments: int, loss:
     used = np.zeros(len(lengths), np.int64)
     limits = np.array([room, segments, loss], float)
     sequences = []
+    left, bearing = lengths.copy(), np.minimum(lengths, np.maximum(0, lengths - free))
+
+    def use(piece: int, tokens: int) -> None:
+        used[piece] += tokens
+        left[piece] -= tokens
+        bearing[piece] = min(left[piece], max(0, lengths[piece] - max(free[piece], used[piece])))
+
     while True:
-        left = lengths - used
         if not left.any() or (not finish and (left > 0).sum() <= segments and left.sum() < 16 * room):
             return sequences, used
         spare, sequence = limits.copy(), []
         while spare[0] >= 1 and spare[1] >= 1:
-            left = lengths - used
-            bearing = np.minimum(left, np.maximum(0, lengths - np.maximum(free, used)))
             open_ = left > 0
             if not open_.any():
                 break
@@ -59,13 +63,13 @@ def pack(lengths: np.ndarray, free: np.ndarray, room: int, segments: int, loss:
                     break
             sequence.append((piece, int(used[piece]), take))
             spare -= [take, 1, max(0, used[piece] + take - max(free[piece], used[piece]))]
-            used[piece] += take
+            use(piece, take)
         total = sum(n for _, _, n in sequence)
         extra = total - (room if total == room else 1 << (total.bit_length() - 1))
         while extra:  # back to the last power of two; what is cut off goes into later sequences
             piece, start, n = sequence.pop()
             back = min(n, extra)
-            used[piece] -= back
+            use(piece, -back)
             extra -= back
             if n > back:
                 sequence.append((piece, start, n - back))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 import types
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,8 @@ class WordEncoder:
         self.begin, self.size, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        # The fast call leaves out where in the text each id begins.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if "<|" not in w]
@@ -68,10 +70,11 @@ class WordEncoder:
         known = coded.dictionary.to_pylist()
         if len(self.place) + len(known) > MOST_WORDS:
             self.forget()
-        if new := [w for w in known if w not in self.place]:
+        if new := list(filterfalse(self.place.__contains__, known)):
             for i in range(0, len(new), ENCODED_AT_ONCE):
                 self._learn(new[i : i + ENCODED_AT_ONCE])
-        at = np.array([self.place[w] for w in known], np.int64)[coded.indices.to_numpy()] if known else np.zeros(0, np.int64)
+        places = np.fromiter(map(self.place.__getitem__, known), np.int64, len(known))
+        at = places[coded.indices.to_numpy()] if known else places
         size = self.size[at]
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = self.pool[np.repeat(self.begin[at] - ends[:-1], size) + np.arange(ends[-1])]
