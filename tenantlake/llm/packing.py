@@ -115,12 +115,13 @@ def pack_texts(docs: DataFrame, vocabulary: str, room: int = 2048, segments: int
 
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+        end = np.array([END_OF_TEXT], np.uint32)
         waiting = 0
         for batch in text_slices(batches):
             ids, at = encoder(batch["text"])
             before, upto = encoder(pa.compute.fill_null(batch["prompt"], "").cast(pa.large_string())) if prompt else (ids[:0], np.zeros(len(at), np.int64))
             for i, doc_id in enumerate(batch["doc_id"].to_pylist()):
-                whole = np.concatenate([before[upto[i] : upto[i + 1]], ids[at[i] : at[i + 1]], [END_OF_TEXT]]).astype("<u4")
+                whole = np.concatenate([before[upto[i] : upto[i + 1]], ids[at[i] : at[i + 1]], end]).astype("<u4")
                 held.append((doc_id, whole, int(upto[i + 1] - upto[i]), 0, len(whole)))
                 waiting += len(whole)
                 if len(held) >= POOL_PIECES or waiting >= POOL_TOKENS:
