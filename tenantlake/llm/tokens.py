@@ -7,9 +7,10 @@ and looked up from then on.
 
 from __future__ import annotations
 
+import re
 import sys
 import types
-from itertools import filterfalse
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 
 MOST_WORDS = 800_000  # remembered by a process before it starts afresh
 ENCODED_AT_ONCE = 20_000  # words; the tokenizer keeps much more than the ids until it is done
+LETTERS = re.compile("[a-z]+").fullmatch
 
 
 def worker_memory(name: str, make):
@@ -46,16 +48,22 @@ class WordEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if "<|" not in w]
-        ids = self._encode(self.barrier.join(plain) + self.barrier) if plain else np.zeros(0, np.uint32)
-        parts = [ids[ids != self.barrier_id]]
-        sizes = list(np.diff(np.flatnonzero(ids == self.barrier_id), prepend=-1) - 1)
+        # Lower-case letters alone are neither normalised nor split, so the vocabulary's model can take them as they are.
+        order = [w for w in words if LETTERS(w)]
+        parts = [[t.id for t in self.tokenizer.model.tokenize(w)] for w in order]
+        sizes = list(map(len, parts))
+        parts = [np.fromiter(chain.from_iterable(parts), np.uint32, sum(sizes))]
+        if plain := [w for w in words if not LETTERS(w) and "<|" not in w]:
+            ids = self._encode(self.barrier.join(plain) + self.barrier)
+            parts.append(ids[ids != self.barrier_id])
+            sizes.extend(np.diff(np.flatnonzero(ids == self.barrier_id), prepend=-1) - 1)
+            order += plain
         for word in (w for w in words if "<|" in w):  # may hold special tokens itself
             parts.append(self._encode(word))
             sizes.append(len(parts[-1]))
-            plain.append(word)
+            order.append(word)
         ends = np.cumsum(np.array(sizes, np.int64))
-        self.place.update(zip(plain, range(len(self.size), len(self.size) + len(plain))))
+        self.place.update(zip(order, range(len(self.size), len(self.size) + len(order))))
         self.begin = np.concatenate([self.begin, len(self.pool) + ends - np.array(sizes, np.int64)])
         self.size = np.concatenate([self.size, np.array(sizes, np.int64)])
         self.pool = np.concatenate([self.pool, *parts])
@@ -70,10 +78,12 @@ class WordEncoder:
         known = coded.dictionary.to_pylist()
         if len(self.place) + len(known) > MOST_WORDS:
             self.forget()
-        if new := list(filterfalse(self.place.__contains__, known)):
-            for i in range(0, len(new), ENCODED_AT_ONCE):
-                self._learn(new[i : i + ENCODED_AT_ONCE])
-        places = np.fromiter(map(self.place.__getitem__, known), np.int64, len(known))
+        places = np.fromiter(map(self.place.get, known, repeat(-1)), np.int64, len(known))
+        unknown = np.flatnonzero(places < 0)
+        new = [known[i] for i in unknown.tolist()]
+        for i in range(0, len(new), ENCODED_AT_ONCE):
+            self._learn(new[i : i + ENCODED_AT_ONCE])
+        places[unknown] = np.fromiter(map(self.place.__getitem__, new), np.int64, len(new))
         at = places[coded.indices.to_numpy()] if known else places
         size = self.size[at]
         ends = np.concatenate([[0], np.cumsum(size)])
