@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.operators import loads as LD
+from tenantlake.operators import repairs as R
 from tenantlake.operators import tables as T
 from tenantlake.operators import writer_audit as W
 from tenantlake.plans.inputs import table
@@ -136,6 +137,17 @@ def write_by_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(T.quote(name)).groupBy("org_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def repair_shared_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shared table with every committed row once under its own tenant; removed rows go to a table beside it."""
+    root, ns = workspace_dir(spark, "repaired"), unique_name("lake")
+    T.ensure_namespace(spark, ns, f"{root}/{ns}.db")
+    kept, aside = R.split_copies(_rows(spark, data_dir), _log(spark, data_dir))
+    for name, rows in (("tenant_rows", kept), ("tenant_rows__removed", aside)):
+        T.ensure_table(spark, f"{ns}.{name}", rows.schema, ("org_id",), location=f"{root}/{ns}.db/{name}")
+        T.insert_rows(rows.hint("rebalance", "org_id"), f"{ns}.{name}")
+    return spark.table(T.quote(f"{ns}.tenant_rows")).select(*kept.columns)
+
+
 def generate_tenant_rows(
     spark: SparkSession, data_dir: str, n: int = 10, source: str = "writer_A", seed=0,
     ts: dt.datetime | str | None = None,
