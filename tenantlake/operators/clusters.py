@@ -3,12 +3,13 @@
 Files and the keys they contain (a line digest, or a MinHash band) form a
 bipartite graph; clusters are its connected components. Only links to the first
 file of each key are stored, never all pairs of files, so a key shared by a third
-of all files costs one row per file.
+of all files costs one row per file. Files that are only alike are compared in pairs,
+and only the pairs found alike are stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlake.functions import jsonvalues as J
@@ -55,22 +56,39 @@ def minhash_signatures(listing: DataFrame, functions: int = MINHASH_FUNCTIONS) -
 def near_duplicate_files(listing: DataFrame, band_rows: int = BAND_ROWS, functions: int = MINHASH_FUNCTIONS, alike: float = 0.6) -> DataFrame:
     """Clusters of files of a folder whose line sets are alike (MinHash locality-sensitive hashing).
 
-    A file is compared with the first file of each signature band it shares, and
-    linked where their signatures agree on at least ``alike`` of all positions;
-    clusters are the connected components. ``similarity`` estimates each file's
-    Jaccard similarity of lines with the cluster's first file in the same way.
+    Files that share a signature band are linked where their signatures agree on at
+    least ``alike`` of all positions; clusters are the connected components. Files of
+    equal signature are one from the start. A few files of each band are compared with
+    all others first; bands that still hold files of several clusters go round again
+    with further ones, until each pair is either joined or compared. ``similarity``
+    estimates each file's Jaccard similarity of lines with the cluster's first file.
     """
-    sig = stored(minhash_signatures(listing, functions), "file-signatures")
-    bands = functions // band_rows
+    minima = F.array(*[f"m{i}" for i in range(functions)]).alias("sig")
+    sig = stored(minhash_signatures(listing, functions).select("path", "folder", minima), "file-signatures")
+    agree = sum((F.get("sig", F.lit(i)) == F.get("other", F.lit(i))).cast("int") for i in range(functions)) / F.lit(float(functions))
     band_keys = [
-        F.concat_ws(":", "folder", F.lit(b), F.xxhash64(*[F.col(f"m{b * band_rows + j}") for j in range(band_rows)]).cast("string"))
-        for b in range(bands)
+        F.concat_ws(":", "folder", F.lit(b), F.xxhash64(F.slice("sig", b * band_rows + 1, band_rows)).cast("string"))
+        for b in range(functions // band_rows)
     ]
-    edges = sig.select("path", F.explode(F.array(*band_keys)).alias("key"))
-    first = edges.groupBy("key").agg(F.min("path").alias("first"))
-    pairs = edges.join(first, "key").where("path <> first").select("path", "first").distinct()
-    agree = sum((F.col(f"m{i}") == F.col(f"r{i}")).cast("int") for i in range(functions)) / F.lit(float(functions))
-    other = lambda name: sig.select(F.col("path").alias(name), *[F.col(f"m{i}").alias(f"r{i}") for i in range(functions)])
-    clusters = _clusters(pairs.join(sig, "path").join(other("first"), "first").where(agree >= alike).select("path", "first"))
-    joined = clusters.join(sig, "path").join(other("cluster_id"), "cluster_id")
-    return joined.select("path", "cluster_id", "cluster_size", agree.alias("similarity"))
+    classes = sig.groupBy("folder", "sig").agg(F.min("path").alias("path"))
+    edges = classes.select("path", "sig", F.explode(F.array(*band_keys)).alias("key"))
+    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    members = stored(edges.join(shared, "key").withColumn("component", F.col("path")), "file-bands")
+    links, heads = sig.join(classes.withColumnRenamed("path", "first"), ["folder", "sig"]).select("path", "first"), 4
+    joined = None
+    while not members.isEmpty():
+        order = Window.partitionBy("key").orderBy("path")
+        chosen = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= heads)
+        head = chosen.select("key", F.col("path").alias("first"), F.col("sig").alias("other"), F.col("component").alias("first_component"))
+        found = members.join(head, "key").where((F.col("component") != F.col("first_component")) & (agree >= alike)).select("path", "first").distinct()
+        # What earlier rounds have joined goes on as one link for each file.
+        joined = stored(connected_components(found if joined is None else found.union(joined), "path", "first").toDF("path", "component"), "file-links")
+        # A head has met its whole band; what is left matters only where two clusters remain.
+        rest = members.drop("component").join(chosen.select("key", "path"), ["key", "path"], "left_anti").join(joined, "path", "left")
+        rest = rest.withColumn("component", F.coalesce("component", "path"))
+        split = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        members = stored(rest.join(split.select("key"), "key"), "file-bands")
+        heads = 1000
+    clusters = _clusters(links if joined is None else links.union(joined))
+    first = sig.select(F.col("path").alias("cluster_id"), F.col("sig").alias("other"))
+    return clusters.join(sig, "path").join(first, "cluster_id").select("path", "cluster_id", "cluster_size", agree.alias("similarity"))
