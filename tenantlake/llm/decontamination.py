@@ -1,10 +1,11 @@
 """Finding benchmark questions in documents, also re-parameterised ones.
 
 Texts become templates: numbers, units after numbers, and names (capitalised words
-within a sentence) turn into typed placeholders, the rest into lower case. Windows of
-five template words are joined by hash. A question counts as leaked where a document
-holds most of its windows, and where the slots are filled consistently: each word of
-the question must have turned into one and the same word throughout the match.
+within a sentence) turn into typed placeholders, the rest into lower case. A sentence's
+first word may be a name or not, so windows that hold one count in both readings.
+Windows of five template words are joined by hash. A question counts as leaked where a
+document holds most of its windows, and where the slots are filled consistently: each
+word of the question must have turned into one and the same word throughout the match.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tenantlake.session import configure_session, stored
 
 WINDOW = 5
+FIRST = "\ue000"  # a private character, which texts do not use
 UNITS = "km|cm|mm|m|miles?|kg|g|mg|tons?|l|ml|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|eur|usd|dollars?|euros?|cents?|percent|°c|°f|mph|kmh|kwh|w|kw"
 
 
@@ -23,20 +25,25 @@ def _words(text: str) -> str:
 
 
 def _template(text: str) -> F.Column:
-    """The text with typed placeholders; every word stays one word."""
+    """The text with typed placeholders, and FIRST before capitalised words that may only begin a sentence; every word stays one word."""
     names = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})\p{L}+", "@")
-    numbers = F.regexp_replace(F.lower(names), r"[0-9](?:[0-9.,:/-]*[0-9])?", "#")
+    firsts = F.regexp_replace(names, r"\p{Lu}(?<![\p{L}\p{N}]\p{Lu}|[\p{L}\p{N}]['’-]\p{Lu})\p{L}+", f"{FIRST}$0")
+    numbers = F.regexp_replace(F.lower(firsts), r"[0-9](?:[0-9.,:/-]*[0-9])?", "#")
     return F.regexp_replace(numbers, rf"(?<=#|# )(?:{UNITS})(?![\p{{L}}\p{{N}}])", "~")
 
 
-def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, position ``at`` and hash ``window`` of every run of WINDOW template words that holds a letter."""
-    terms = ", ".join(f"w[i + {k}]" for k in range(WINDOW))
-    every = f"transform(sequence(0, size(w) - {WINDOW}), i -> xxhash64({terms}))"
-    return (
-        texts.select(key, _template("text").alias("t")).select(key, F.expr(_words("t")).alias("w"))
-        .where(F.size("w") >= WINDOW).select(key, F.posexplode(F.expr(every)).alias("at", "window"))
-    )
+def _readings(texts: DataFrame, key: str) -> DataFrame:
+    """``key`` and the template words, with a sentence's first word as a plain word (``plain``) and as a name (``named``)."""
+    plain, named = f"replace(t, '{FIRST}', '')", f"regexp_replace(t, '{FIRST}\\\\p{{L}}+', '@')"
+    return texts.select(key, _template("text").alias("t")).select(key, F.expr(_words(plain)).alias("plain"), F.expr(_words(named)).alias("named"))
+
+
+def _windows(readings: DataFrame, key: str) -> DataFrame:
+    """``key``, position ``at``, ``reading`` (1 for named, where it differs) and hash ``window`` of every run of WINDOW template words."""
+    hashed = lambda words: f"xxhash64({', '.join(f'{words}[i + {k}]' for k in range(WINDOW))})"
+    every = f"transform(sequence(0, size(plain) - {WINDOW}), i -> array({hashed('plain')}, {hashed('named')}))"
+    both = readings.where(F.size("plain") >= WINDOW).select(key, F.posexplode(F.expr(every)).alias("at", "both"))
+    return both.select(key, "at", F.posexplode(F.array_distinct("both")).alias("reading", "window"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
@@ -52,12 +59,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> Data
     configure_session(docs.sparkSession)
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.where("item_id is not null and text is not null").groupBy("item_id").agg(F.min("text").alias("text"))
-    letters = F.expr(f"exists(slice(w, at + 1, {WINDOW}), x -> rlike(x, '\\\\p{{L}}'))")
-    templates = items.select("item_id", _template("text").alias("t")).select("item_id", F.expr(_words("t")).alias("w"))
-    wanted = stored(_windows(items, "item_id").join(templates, "item_id").where(letters).select("item_id", F.col("at").alias("item_at"), "window"), "questions")
-    size = wanted.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
+    templates = _readings(items, "item_id")
+    letters = F.expr(f"exists(slice(if(reading = 0, plain, named), at + 1, {WINDOW}), x -> rlike(x, '\\\\p{{L}}'))")
+    wanted = _windows(templates, "item_id").join(templates, "item_id").where(letters)
+    wanted = stored(wanted.select("item_id", F.col("at").alias("item_at"), "window"), "questions")
+    size = wanted.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
 
-    hits = _windows(docs, "doc_id").join(wanted, "window")
+    hits = _windows(_readings(docs, "doc_id"), "doc_id").join(wanted, "window")
     # One row for each alignment of an item within a document; an item has few windows, so the sets are small.
     matches = stored(hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("found")), "matches")
     said = docs.join(matches.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.expr(_words("lower(text)")).alias("said"))
