@@ -17,11 +17,13 @@ from tenantlake.session import configure_session, stored
 
 WINDOW = 5
 FIRST = "\ue000"  # a private character, which texts do not use
+INNER = rf"\\p{{L}}\\p{{M}}\\p{{N}}#@~{FIRST}"  # letters, digits and marks of the template, as written in SQL
 UNITS = "km|cm|mm|m|miles?|kg|g|mg|tons?|l|ml|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|eur|usd|dollars?|euros?|cents?|percent|°c|°f|mph|kmh|kwh|w|kw"
 
 
 def _words(text: str) -> str:
-    return rf"split(btrim({text}, ' \t\n\r\u000b\u000c'), '[ \\t-\\r]+')"
+    """The words without punctuation at their edges; what is punctuation only stays as it is."""
+    return rf"regexp_extract_all({text}, '[{INNER}](?:\\S*[{INNER}])?|(?<!\\S)[^\\s{INNER}]++(?!\\S)', 0)"
 
 
 def _template(text: str) -> F.Column:
@@ -34,16 +36,18 @@ def _template(text: str) -> F.Column:
 
 def _readings(texts: DataFrame, key: str) -> DataFrame:
     """``key`` and the template words, with a sentence's first word as a plain word (``plain``) and as a name (``named``)."""
-    plain, named = f"replace(t, '{FIRST}', '')", f"regexp_replace(t, '{FIRST}\\\\p{{L}}+', '@')"
-    return texts.select(key, _template("text").alias("t")).select(key, F.expr(_words(plain)).alias("plain"), F.expr(_words(named)).alias("named"))
+    read = lambda word: F.expr(f"transform(w, x -> if(contains(x, '{FIRST}'), {word}, x))")
+    words = texts.select(key, _template("text").alias("t")).select(key, F.expr(_words("t")).alias("w"))
+    return words.select(key, read(f"replace(x, '{FIRST}', '')").alias("plain"), read(f"regexp_replace(x, '{FIRST}\\\\p{{L}}+', '@')").alias("named"))
 
 
 def _windows(readings: DataFrame, key: str) -> DataFrame:
     """``key``, position ``at``, ``reading`` (1 for named, where it differs) and hash ``window`` of every run of WINDOW template words."""
     hashed = lambda words: f"xxhash64({', '.join(f'{words}[i + {k}]' for k in range(WINDOW))})"
-    every = f"transform(sequence(0, size(plain) - {WINDOW}), i -> array({hashed('plain')}, {hashed('named')}))"
-    both = readings.where(F.size("plain") >= WINDOW).select(key, F.posexplode(F.expr(every)).alias("at", "both"))
-    return both.select(key, "at", F.posexplode(F.array_distinct("both")).alias("reading", "window"))
+    every = f"if(size(plain) >= {WINDOW}, transform(sequence(0, size(plain) - {WINDOW}), i -> array({hashed('plain')}, {hashed('named')})), null)"
+    # The outer forms keep Spark from filtering by the arrays' size first, which would build every array twice; a null window meets nothing.
+    both = readings.select(key, F.posexplode_outer(F.expr(every)).alias("at", "both"))
+    return both.select(key, "at", F.posexplode_outer(F.expr("if(both[0] = both[1], array(both[0]), both)")).alias("reading", "window"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80) -> DataFrame:
