@@ -4,7 +4,8 @@ Known shapes are assignments to password-like names, access key ids and long hex
 strings. Beyond them, long unbroken strings are scanned with a sliding window whose
 Shannon entropy is kept up to date from character counts as the window moves; each
 character class has its own limit, since random hex digits carry less entropy than
-random letters and digits. An allow-list suppresses strings known to be harmless.
+random letters and digits. Strings of lower-case letters only, or of upper-case letters
+only, are not judged, as they are mostly words. An allow-list suppresses strings known to be harmless.
 """
 
 from __future__ import annotations
@@ -26,12 +27,21 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 WINDOW = 20
 # Character classes, from narrow to wide, with the entropy in bits per character that a window must exceed.
-CLASSES = [(re.compile(r"[0-9A-Fa-f]+"), 2.9), (re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+"), 3.8)]
-# Harmless strings: UUIDs, placeholders, and paths or slugs made of words.
+CLASSES = [
+    (re.compile(r"[0-9A-Fa-f]+"), 2.9),
+    (re.compile(r"(?=.*[0-9])(?=.*[a-z])[a-z0-9]+"), 3.4),
+    (re.compile(r"(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+"), 3.3),
+    (re.compile(r"(?=.*[a-z])(?=.*[A-Z])[A-Za-z]+"), 3.6),
+    (re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+"), 3.8),
+]
+PART = re.compile(r"[A-Za-z0-9]{20,}")
+# Harmless strings: UUIDs, placeholders, paths or slugs made of words, words in camel case, and a word with a number.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
     r"(?i:.*(?:example|placeholder|changeme|xxxx).*)",
     r"(?:[A-Z]?[a-z]+|[0-9]{1,4})(?:[/_=-]+(?:[A-Z]?[a-z]+|[0-9]{1,4}))*",
+    r"[a-z]*(?:[A-Z][a-z]{2,})+",
+    r"(?:[a-z]+|[A-Z]+)[0-9]{1,4}",
 )
 
 
@@ -53,6 +63,12 @@ def random_span(run: str, limit: float) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def _judged(string: str) -> tuple[int, int] | None:
+    """The random span of ``string`` by the limit of its character class."""
+    limit = next((limit for letters, limit in CLASSES if letters.fullmatch(string)), None)
+    return limit and random_span(string, limit)
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret in ``text``, in order; kind is a position in KINDS."""
     found = []
@@ -65,9 +81,12 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
         found += known
         if known or allowed.fullmatch(string) or any(s <= at < e for s, _, e in found):
             continue
-        limit = next((limit for letters, limit in CLASSES if letters.fullmatch(string)), None)
-        if limit and (span := random_span(string, limit)):
+        if span := _judged(string):
             found.append((at + span[0], 3, at + span[1]))
+            continue
+        for part in PART.finditer(string):  # a key may follow a name or a prefix
+            if part[0] != string and not allowed.fullmatch(part[0]) and (span := _judged(part[0])):
+                found.append((at + part.start() + span[0], 3, at + part.start() + span[1]))
     return sorted(found)
 
 
