@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlake.llm import conversations, decontamination, near_duplicates, packing, repeats, secrets, toxicity, url_rules, vector_search
+from tenantlake.llm import conversations, decontamination, line_dedup, near_duplicates, packing, repeats, secrets, toxicity, url_rules, vector_search
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 TOXIC_SCORE = 0.7
@@ -78,3 +78,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats passages of 50 words from earlier ones, and a digest of what stays."""
     kept = repeats.remove_repeats(_read(spark, data_dir, "documents"), window=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document already stand in an earlier one, and a digest of what stays."""
+    kept = line_dedup.remove_repeated_lines(_read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
