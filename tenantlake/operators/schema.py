@@ -15,7 +15,9 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType, BooleanType, DataType, DecimalType, DoubleType, FloatType, LongType, NullType, StringType, StructField, StructType, VariantType,
+)
 
 from tenantlake.functions import jsonvalues as J
 from tenantlake.sources.landing import LINEAGE_COLUMNS
@@ -31,8 +33,7 @@ _TYPE_MAP = [
 ]
 
 
-def table_type(variant_schema: str) -> DataType:
-    """The table type for a ``schema_of_variant`` type text."""
+def _parse(variant_schema: str, type_map: list[tuple[re.Pattern, str]]) -> DataType:
     names: list[str] = []
 
     def hide(m: re.Match) -> str:
@@ -40,10 +41,14 @@ def table_type(variant_schema: str) -> DataType:
         return f"`\u0000{len(names) - 1}`"
 
     text = _QUOTED.sub(hide, variant_schema)
-    for pattern, replacement in _TYPE_MAP:
+    for pattern, replacement in type_map:
         text = pattern.sub(replacement, text)
-    text = re.sub(r"`\u0000(\d+)`", lambda m: names[int(m.group(1))], text)
-    return DataType.fromDDL(text)
+    return DataType.fromDDL(re.sub(r"`\u0000(\d+)`", lambda m: names[int(m.group(1))], text))
+
+
+def table_type(variant_schema: str) -> DataType:
+    """The table type for a ``schema_of_variant`` type text."""
+    return _parse(variant_schema, _TYPE_MAP)
 
 
 def is_lineage_name(key: Column) -> Column:
@@ -83,72 +88,168 @@ def _storable(t: DataType) -> DataType:
         return ArrayType(_storable(t.elementType), True)
     return t
 
+def ddl(t: DataType) -> str:
+    """A type as SQL text, with field names quoted."""
+    if isinstance(t, StructType):
+        return "struct<" + ",".join(f"`{f.name.replace('`', '``')}`:{ddl(f.dataType)}" for f in t.fields) + ">"
+    return f"array<{ddl(t.elementType)}>" if isinstance(t, ArrayType) else t.simpleString()
+
 
 def typed_value(value: Column, data_type: DataType) -> Column:
     """A payload value as ``data_type``; top-level numbers keep NaN, strings hold JSON text."""
-    name = data_type.simpleString()
-    if name == "double":
+    if isinstance(data_type, DoubleType):
         return J.json_double(value)
-    if name == "string":
+    if isinstance(data_type, StringType):
         return F.when(F.schema_of_variant(value) != "VOID", J.json_text(value))
-    return F.try_variant_get(value, "$", name)
-
-
-def payload_columns(objects: DataFrame, schema: StructType) -> list[Column]:
-    return [typed_value(J.field("payload", f.name), f.dataType).alias(f.name) for f in schema.fields]
-
-
-def keeps(value: Column, held: DataType, full: Column, wanted: DataType) -> Column:
-    """Whether ``value``, of type ``held``, still says all that ``full`` says: the same value as ``wanted``."""
-    if isinstance(held, StringType):
-        return F.lit(True)
-    if isinstance(held, StructType) and isinstance(wanted, StructType):
+    return F.try_variant_get(value, "$", ddl(data_type))
+
+
+# --- Tables whose records change over time -------------------------------------------------
+#
+# What one load holds under a key is summed up as a type of its own ("seen"): DECIMAL(p,s) for
+# numbers with a fraction, NullType for nothing but nulls, VariantType for a mix. The column's
+# type ("held") is set by the first load and only gains nested fields.
+
+# Sums up integers of which some have more than 64 bits.
+HUGE = DecimalType(38, 0)
+
+
+def seen_type(variant_schema: str) -> DataType:
+    """The type that sums up values, from a ``schema_of_variant`` text."""
+    return _parse(variant_schema, [_TYPE_MAP[0]])
+
+
+def merged(a: DataType, b: DataType) -> DataType:
+    """What sums up the values of both."""
+    if a == b or isinstance(b, NullType):
+        return a
+    if isinstance(a, NullType):
+        return b
+    if isinstance(a, StructType) and isinstance(b, StructType):
+        fields = {f.name: f.dataType for f in a.fields}
+        for f in b.fields:
+            fields[f.name] = merged(fields.get(f.name, NullType()), f.dataType)
+        return StructType([StructField(n, t) for n, t in fields.items()])
+    if isinstance(a, ArrayType) and isinstance(b, ArrayType):
+        return ArrayType(merged(a.elementType, b.elementType))
+    numbers = (LongType, DecimalType, DoubleType)
+    return DoubleType() if isinstance(a, numbers) and isinstance(b, numbers) else VariantType()
+
+
+def column_type(seen: DataType) -> DataType:
+    """The column type for values first seen so."""
+    if seen == HUGE:
+        return LongType()
+    if isinstance(seen, StructType):
+        return StructType([StructField(f.name, column_type(f.dataType)) for f in _distinct(seen.fields)]) if seen.fields else StringType()
+    if isinstance(seen, ArrayType):
+        return ArrayType(column_type(seen.elementType))
+    if isinstance(seen, (LongType, BooleanType)):
+        return seen
+    return DoubleType() if isinstance(seen, (DecimalType, DoubleType, FloatType)) else StringType()
+
+
+def _distinct(fields: list[StructField]) -> list[StructField]:
+    """Fields whose names differ by more than case, as a table needs them; the first of others stays."""
+    return list({f.name.lower(): f for f in reversed(sorted(fields, key=lambda f: f.name.encode()))}.values())[::-1]
+
+
+def grown(held: DataType, seen: DataType) -> DataType:
+    """The column type with the nested fields that are new in ``seen``; nothing else changes."""
+    if isinstance(held, StructType) and isinstance(seen, StructType):
+        new = {f.name: f.dataType for f in seen.fields}
+        fields = [StructField(f.name, grown(f.dataType, new.get(f.name, NullType()))) for f in held.fields]
+        known = {f.name.lower() for f in fields}
+        return StructType(fields + [StructField(f.name, column_type(f.dataType)) for f in _distinct(seen.fields) if f.name.lower() not in known])
+    if isinstance(held, ArrayType) and isinstance(seen, ArrayType):
+        return ArrayType(grown(held.elementType, seen.elementType))
+    return held
+
+
+def surely_fits(held: DataType, seen: DataType) -> bool:
+    """Whether every value summed up by ``seen`` keeps all it says in a column of type ``held``."""
+    if isinstance(seen, NullType):
+        return True
+    if isinstance(held, StructType) and isinstance(seen, StructType):
         types = {f.name: f.dataType for f in held.fields}
-        same = F.lit(True)
-        for f in wanted.fields:
-            part = full.getField(f.name)
-            if f.name in types:
-                same = same & keeps(value.getField(f.name), types[f.name], part, f.dataType)
-            else:
-                same = same & part.isNull()
-    elif isinstance(held, ArrayType) and isinstance(wanted, ArrayType):
-        pairs = F.zip_with(value, full, lambda v, w: keeps(v, held.elementType, w, wanted.elementType))
-        same = F.forall(pairs, lambda ok: ok)
-    elif isinstance(held, (StructType, ArrayType)) or isinstance(wanted, (StructType, ArrayType)):
-        same = F.lit(False)
-    else:
-        same = value.try_cast(wanted).eqNullSafe(full)
-    return F.when(full.isNull(), F.lit(True)).when(value.isNull(), F.lit(False)).otherwise(same)
-
-
-def stored_values(objects: DataFrame, stored: StructType, incoming: StructType, older: set[str]) -> dict[str, Column]:
-    """Payload values by column name, for a table with the columns ``stored``.
-
-    ``incoming`` is the schema of these records alone and ``older`` names the columns
-    that the table had before them. A value that an older column cannot hold in full
-    is null there; its JSON text goes to ``<key>_raw``, which is among the returned
-    columns only if some value needs it or the table has it. Text columns hold
-    any value, as JSON text.
+        return all(f.name in types and surely_fits(types[f.name], f.dataType) for f in seen.fields)
+    if isinstance(held, ArrayType) and isinstance(seen, ArrayType):
+        return surely_fits(held.elementType, seen.elementType)
+    if isinstance(held, DoubleType):
+        return isinstance(seen, DecimalType) and seen.precision <= 15
+    return held == seen
+
+
+def plainly_read(held: DataType, seen: DataType) -> bool:
+    """Whether a cast reads values summed up by ``seen`` right if they fit: without NaN, and without numbers for text."""
+    if isinstance(held, StructType) and isinstance(seen, StructType):
+        types = {f.name: f.dataType for f in seen.fields}
+        return all(plainly_read(f.dataType, types.get(f.name, NullType())) for f in held.fields)
+    if isinstance(held, ArrayType) and isinstance(seen, ArrayType):
+        return plainly_read(held.elementType, seen.elementType)
+    return surely_fits(held, seen) or isinstance(held, (LongType, DoubleType)) and isinstance(seen, (LongType, DecimalType))
+
+
+def _part(v: Column, name: str) -> Column:
+    """A field of an object."""
+    if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
+        return F.try_variant_get(v, f"$.{name}", "variant")
+    return F.try_variant_get(v, "$", "map<string,variant>").getItem(name)
+
+
+def fitting_value(v: Column, held: DataType, seen: DataType) -> Column:
+    """A value that fits ``held``, as that type."""
+    if plainly_read(held, seen):
+        return typed_value(v, held)
+    if isinstance(held, StructType):
+        known = {f.name: f.dataType for f in seen.fields} if isinstance(seen, StructType) else {}
+        other = NullType() if isinstance(seen, StructType) else VariantType()
+        fields = [fitting_value(_part(v, f.name), f.dataType, known.get(f.name, other)).alias(f.name) for f in held.fields]
+        return F.when(F.schema_of_variant(v).startswith("OBJECT"), F.struct(*fields))
+    if isinstance(held, ArrayType):
+        inner = seen.elementType if isinstance(seen, ArrayType) else VariantType()
+        return F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda e: fitting_value(e, held.elementType, inner))
+    if not isinstance(held, StringType):
+        return typed_value(v, held)
+    kind, text = F.schema_of_variant(v), J.json_text(v)
+    whole = kind.startswith("DECIMAL") & ~F.contains(text, F.lit(".")) & (F.abs(J.json_double(v, kind)) < 2.0**63)  # 12.0 is kept as 12
+    return F.when(whole, F.concat(text, F.lit(".0"))).when(kind != "VOID", text)
+
+
+def fits(v: Column, held: DataType, seen: DataType) -> Column:
+    """Whether a value says as ``held`` all that it says in JSON.
+
+    Integers fit bigint if they have no more than 64 bits, and double if it holds them exactly.
+    Numbers with a fraction or an exponent, NaN and infinities fit double as long as no digit is
+    lost. Strings hold every scalar as its JSON text. Objects and arrays fit if all their parts do.
     """
-    types = {f.name: f.dataType for f in incoming.fields}
-    columns, texts = {}, {}
-    for f in stored.fields:
-        v = J.field("payload", f.name)
-        value = typed_value(v, f.dataType)
-        wanted = types.get(f.name, f.dataType)
-        if f.name in older and wanted != f.dataType and not isinstance(f.dataType, StringType):
-            ok = fit_condition(J.kind(v), f.dataType) & (value.isNotNull() | (J.kind(v) == "null"))
-            if isinstance(f.dataType, (StructType, ArrayType)):
-                ok = ok & keeps(value, f.dataType, typed_value(v, wanted), wanted)
-            texts[f"{f.name}_raw"] = F.when(v.isNotNull() & ~ok, J.json_text(v))
-            value = F.when(ok, value)
-        columns[f.name] = value
-    if texts:
-        used = objects.agg(*[F.count(text).alias(name) for name, text in texts.items()]).first()
-        for name, text in texts.items():
-            if used[name]:
-                columns[name] = F.coalesce(text, columns[name]) if name in columns else text
-    return columns
+    if surely_fits(held, seen):
+        return F.lit(True)
+    kind = F.schema_of_variant(v)
+    if isinstance(held, StructType):
+        known = {f.name: f.dataType for f in seen.fields} if isinstance(seen, StructType) else {}
+        other = NullType() if isinstance(seen, StructType) else VariantType()
+        ok = kind.startswith("OBJECT")
+        for f in held.fields:
+            if not surely_fits(f.dataType, known.get(f.name, other)):
+                ok = ok & fits(_part(v, f.name), f.dataType, known.get(f.name, other))
+        names = [f.name for f in held.fields]
+        if set(known) - set(names) or not known:
+            ok = ok & (F.size(F.array_except(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")), F.array(*map(F.lit, names)))) == 0)
+    elif isinstance(held, ArrayType):
+        inner = seen.elementType if isinstance(seen, ArrayType) else VariantType()
+        ok = kind.startswith("ARRAY") & F.forall(F.try_variant_get(v, "$", "array<variant>"), lambda e: fits(e, held.elementType, inner))
+    elif isinstance(held, (LongType, BooleanType)):
+        ok = kind == ("BIGINT" if isinstance(held, LongType) else "BOOLEAN")
+    else:
+        double = F.try_variant_get(v, "$", "double")
+        uncut = (F.abs(double) < 1e38) | (F.abs(double) == float("inf"))  # integers of over 38 digits are read as double
+        if isinstance(held, DoubleType):
+            exact = double.try_cast("decimal(38,18)") == F.try_variant_get(v, "$", "decimal(38,18)")
+            ok = F.when(kind == "DOUBLE", uncut).otherwise(((kind == "BIGINT") | kind.startswith("DECIMAL")) & F.coalesce(exact, F.lit(False)))
+        else:
+            ok = ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY") & ((kind != "DOUBLE") | uncut)
+    return v.isNull() | (kind == "VOID") | ok
 
 
 def lineage_columns() -> list[Column]:
@@ -160,82 +261,100 @@ def lineage_columns() -> list[Column]:
     ]
 
 
-# Stored type of a column -> JSON kinds whose values it can hold.
-_FITS = {
-    "bigint": {"null", "integer"},
-    "double": {"null", "integer", "decimal"},
-    "string": {"null", "boolean", "integer", "decimal", "string"},
-    "boolean": {"null", "boolean"},
-}
+OBJECT, ARRAY, SCALAR = "object", "array", "scalar"
+# Comments of columns that aren't named as their key: those for values that did not fit, and keys whose name was taken.
+_DIVERTED, _KEY = "does not fit: ", "key: "
 
 
-def fits(kind_name: str, stored: DataType) -> bool:
-    """Whether a value of JSON kind ``kind_name`` can be stored in a column of type ``stored``."""
-    name = stored.simpleString()
-    if name.startswith("struct"):
-        return kind_name in ("null", "object")
-    if name.startswith("array"):
-        return kind_name in ("null", "array")
-    return kind_name in _FITS.get(name, {"null"})
+class PayloadColumns:
+    """The payload columns of a table as loads find and leave them."""
 
-
-def fit_condition(kind_col: Column, stored: DataType) -> Column:
-    allowed = {"struct": ["null", "object"], "array": ["null", "array"]}
-    name = stored.simpleString()
-    kinds = allowed.get(name.split("<")[0], sorted(_FITS.get(name, {"null"})))
-    return kind_col.isin(*kinds)
-
-
-def schema_history(objects: DataFrame, load_col: str) -> tuple[list[tuple[str, DataType, object]], dict]:
-    """Columns in the order loads add them, for records tagged with a load key ``load_col``.
-
-    A key first seen in a load gets the type inferred over that load alone;
-    later values keep that type when they fit (integers into double, scalars
-    into string, objects into a struct that gains their fields, arrays
-    likewise). The first load holding a value that does not fit adds
-    ``<key>_raw`` (string). Returns ([(column, type, load)], {key: stored type}).
-    """
-    entries = objects.select(load_col, F.explode("payload").alias("key", "_v")).where(~is_lineage_name(F.col("key")))
-    entries = entries.withColumn("kind", J.kind("_v"))
-    per_load = entries.groupBy("key", load_col).agg(
-        F.schema_of_variant_agg("_v").alias("vs"), F.collect_set("kind").alias("kinds")
-    ).collect()
-    nested = entries.where(F.col("kind").isin("object", "array")).groupBy("key", "kind").agg(
-        F.schema_of_variant_agg("_v").alias("vs")
-    ).collect()
-    merged_nested = {(r["key"], r["kind"]): table_type(r["vs"]) for r in nested}
-    check_case_collisions(sorted({r["key"] for r in per_load}))
-    by_key: dict[str, list] = {}
-    for r in per_load:
-        by_key.setdefault(r["key"], []).append((r[load_col], r["vs"], set(r["kinds"])))
-    added: list[tuple[str, DataType, object]] = []
-    stored: dict[str, DataType] = {}
-    for key, loads in by_key.items():
-        loads.sort(key=lambda t: t[0])
-        first_load, vs, _ = loads[0]
-        t = _storable(table_type(vs))
-        name = t.simpleString()
-        if name.startswith("struct"):
-            t = _storable(merged_nested.get((key, "object"), t))
-        elif name.startswith("array"):
-            t = _storable(merged_nested.get((key, "array"), t))
-        stored[key] = t
-        added.append((key, t, first_load))
-        for load, _, kinds in loads[1:]:
-            if any(not fits(k, t) for k in kinds):
-                added.append((f"{key}_raw", StringType(), load))
-                break
-    added.sort(key=lambda a: (a[2], a[0].encode()))
-    return added, stored
-
-
-def evolving_columns(stored: dict[str, DataType], raw_columns: set[str]) -> list[Column]:
-    """Payload values typed by their stored column type; values that do not fit go to ``<key>_raw``."""
-    cols = []
-    for key, t in stored.items():
-        v = J.field("payload", key)
-        ok = fit_condition(J.kind(v), t)
-        cols.append(F.when(ok, typed_value(v, t)).alias(key))
-        if f"{key}_raw" in raw_columns:
-            cols.append(F.when(~ok & v.isNotNull(), J.json_text(v)).alias(f"{key}_raw"))
-    return cols
+    def __init__(self, fields: list[StructField], reserved: set[str]):
+        self.reserved = {name.lower() for name in reserved}
+        self.types: dict[str, DataType] = {}
+        self.names: dict[str, str] = {}
+        self.diverted: dict[str, str] = {}
+        self.added: list[tuple[str, object]] = []
+        for f in fields:
+            comment = f.metadata.get("comment", "")
+            if comment.startswith(_DIVERTED):
+                self.diverted[comment[len(_DIVERTED) :]] = f.name
+            else:
+                key = comment[len(_KEY) :] if comment.startswith(_KEY) else f.name
+                self.names[key], self.types[key] = f.name, f.dataType
+
+    def _free(self, name: str, keys: set[str]) -> str:
+        taken = self.reserved | {n.lower() for n in (*self.names.values(), *self.diverted.values(), *keys)}
+        while name.lower() in taken:
+            name += "_"
+        return name
+
+    def declare(self, schema: StructType) -> None:
+        """Make room for keys whose types are known before their records come."""
+        for f in schema.fields:
+            if f.name not in self.types:
+                self.types[f.name], self.names[f.name] = f.dataType, self._free(f.name, set())
+
+    def take(self, load: object, seen: dict[str, dict[str, DataType]]) -> None:
+        """Make room for the keys of one load, given what it holds under each by shape of value."""
+        check_case_collisions([*self.types, *seen])
+        for key in sorted(seen, key=str.encode):
+            shapes = {s: t for s, t in seen[key].items() if not isinstance(t, NullType)}
+            if key in self.types:
+                for t in shapes.values():
+                    self.types[key] = grown(self.types[key], t)
+                continue
+            self.types[key] = column_type(next(iter(shapes.values()))) if len(shapes) == 1 else StringType()
+            self.names[key] = self._free(key, set())
+            self.added.append((self.names[key], load))
+
+    def divert(self, load: object, keys: list[str]) -> None:
+        """Make room for values of these keys that do not fit."""
+        for key in sorted(set(keys) - set(self.diverted), key=str.encode):
+            self.diverted[key] = self._free(f"{key}_raw", set(self.types))
+            self.added.append((self.diverted[key], load))
+
+    def fields(self) -> list[StructField]:
+        columns = {name: StructField(name, self.types[key], True, {"comment": _KEY + key} if name != key else {}) for key, name in self.names.items()}
+        columns |= {name: StructField(name, StringType(), True, {"comment": _DIVERTED + key}) for key, name in self.diverted.items()}
+        return list(columns.values())
+
+
+def seen_in_loads(objects: DataFrame, load: str) -> dict[object, dict[str, dict[str, DataType]]]:
+    """Load -> key -> shape of value (object, array or scalar) -> what the load holds there."""
+    entries = objects.select(load, F.explode("payload").alias("key", "_v")).where(~is_lineage_name(F.col("key")))
+    kind = F.schema_of_variant("_v")
+    shape = F.when(kind.startswith("OBJECT"), OBJECT).when(kind.startswith("ARRAY"), ARRAY).otherwise(SCALAR)
+    huge = F.max(kind.startswith("DECIMAL") & (J.kind("_v", kind) == "decimal") | (kind == "DOUBLE")).alias("fraction")
+    out: dict = {}
+    for r in entries.groupBy(load, "key", shape.alias("shape")).agg(F.schema_of_variant_agg("_v").alias("s"), huge).collect():
+        whole = isinstance(t := seen_type(r["s"]), DecimalType) and not r["fraction"]  # integers of over 64 bits among others
+        out.setdefault(r[load], {}).setdefault(r["key"], {})[r["shape"]] = HUGE if whole else t
+    return out
+
+
+def misfit(columns: PayloadColumns, key: str, shapes: dict[str, DataType]) -> Column | None:
+    """Whether a key's value does not fit its column; None if all values summed up by ``shapes`` surely do."""
+    v, held = J.field("payload", key), columns.types[key]
+    own = _shape(held)
+    if any(shape != own and not isinstance(t, NullType) for shape, t in shapes.items()):
+        return ~fits(v, held, VariantType() if own == SCALAR else shapes.get(own, NullType())) | (
+            v.isNotNull() & (F.schema_of_variant(v) != "VOID") & ~_has_shape(F.schema_of_variant(v), own)
+        )
+    return None if surely_fits(held, shapes.get(own, NullType())) else ~fits(v, held, shapes[own])
+
+
+def payload_value(columns: PayloadColumns, key: str, shapes: dict[str, DataType]) -> Column:
+    """A key's value for its column, right if it fits there."""
+    held = columns.types[key]
+    return fitting_value(J.field("payload", key), held, shapes.get(_shape(held), NullType()))
+
+
+def _shape(held: DataType) -> str:
+    return OBJECT if isinstance(held, StructType) else ARRAY if isinstance(held, ArrayType) else SCALAR
+
+
+def _has_shape(kind: Column, shape: str) -> Column:
+    if shape == SCALAR:
+        return ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY")
+    return kind.startswith(shape.upper())

@@ -71,7 +71,7 @@ def append_load(df: DataFrame, name: str, load_id: str | None = None) -> str:
     spark = df.sparkSession
     configure_session(spark)
     reused = load_id is not None and not spark.sql(
-        f"SHOW PARTITIONS {quote(name)} PARTITION ({quote(LOAD_ID)} = {_literal(load_id)})"
+        f"SHOW PARTITIONS {quote(name)} PARTITION ({quote(LOAD_ID)} = {literal(load_id)})"
     ).isEmpty()
     load_id = load_id or new_load_id()
     target = spark.table(quote(name))
@@ -90,7 +90,7 @@ def append_load(df: DataFrame, name: str, load_id: str | None = None) -> str:
     return load_id
 
 
-def _literal(value: object) -> str:
+def literal(value: object) -> str:
     if value is None:
         return "NULL"
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -105,7 +105,7 @@ def _withdraw_partitions(rows: DataFrame, name: str, load_id: str) -> None:
     parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
     stored = spark.table(quote(name)).where(F.col(LOAD_ID) == F.lit(load_id)).select(*parts).distinct()
     for old in stored.exceptAll(rows.select(*parts).distinct()).collect():
-        spec = ", ".join(f"{quote(p)} = {_literal(old[p])}" for p in parts)
+        spec = ", ".join(f"{quote(p)} = {literal(old[p])}" for p in parts)
         spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS PARTITION ({spec})")
 
 
@@ -158,11 +158,15 @@ def compact_table(spark: SparkSession, name: str, new_location: str, partition_b
 
 
 def append_loads(df: DataFrame, name: str) -> None:
-    """Write many loads in one job: each distinct ``_load_id`` in ``df`` replaces that load's partitions."""
+    """Write many loads in one job: each distinct ``_load_id`` in ``df`` replaces that load's partitions.
+
+    Columns that ``df`` doesn't have are null in its rows.
+    """
     spark = df.sparkSession
     configure_session(spark)
     target = spark.table(quote(name))
-    ordered = df.select(*[F.col(quote(c)).cast(target.schema[c].dataType).alias(c) for c in target.columns])
+    value = lambda c: F.col(quote(c)) if c in df.columns else F.lit(None)
+    ordered = df.select(*[value(c).cast(target.schema[c].dataType).alias(c) for c in target.columns])
     ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(quote(name), overwrite=True)
 
 
@@ -175,3 +179,14 @@ def insert_rows(df: DataFrame, name: str, replace_partitions: bool = False) -> N
     ordered = df.select(*[F.col(quote(c)).cast(target.schema[c].dataType).alias(c) for c in target.columns])
     writer = ordered.write.option("partitionOverwriteMode", "dynamic")
     writer.insertInto(quote(name), overwrite=replace_partitions)
+
+
+def empty_load(spark: SparkSession, name: str, load_id: str) -> None:
+    """Take every row of a load out of a table that is partitioned by load id alone."""
+    nothing = spark.createDataFrame([], StructType([f for f in table_schema(spark, name).fields if f.name != LOAD_ID]))
+    spark.sql(f"INSERT OVERWRITE TABLE {quote(name)} PARTITION ({quote(LOAD_ID)} = {literal(load_id)}) SELECT * FROM {{nothing}}", nothing=nothing)
+
+
+def stored_loads(spark: SparkSession, name: str) -> set[str]:
+    """Load ids that a table partitioned by load id has partitions for."""
+    return {r["p"] for r in spark.sql(f"SHOW PARTITIONS {quote(name)}").select(F.url_decode(F.substring_index("partition", "=", -1)).alias("p")).collect()}

@@ -13,12 +13,11 @@ from tenantlake.plans.inputs import listing
 from tenantlake.session import unique_name
 from tenantlake.sources import landing
 
-INTERNAL = (IG.ROW_ID, T.LOAD_ID)
 
 
 def _read_back(spark: SparkSession, target: IG.Target) -> DataFrame:
     t = spark.table(T.quote(target.name))
-    return t.select(*[T.quote(c) for c in t.columns if c not in INTERNAL])
+    return t.select(*[T.quote(c) for c in t.columns if c not in IG.INTERNAL])
 
 
 def ingest_full(spark: SparkSession, data_dir: str, folder: str = "invoices_v2") -> DataFrame:
@@ -90,42 +89,78 @@ def prune_synced_files(spark: SparkSession, data_dir: str, cursor: str = "2001-0
     return files.select("path", "sync_ts", (~P.text_below("sync_ts", cursor)).alias("kept"))
 
 
+def _stored_per(spark: SparkSession, target: IG.Target, *keys: str) -> DataFrame:
+    """Rows that the table holds, by columns."""
+    return spark.table(T.quote(target.name)).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def dedupe_cursor_boundary(spark: SparkSession, data_dir: str, folder: str = "invoices_v2") -> DataFrame:
-    """Two incremental runs over the same files: files the second run re-reads add no rows."""
+    """Two incremental runs over the same files: files the second run may read again add no rows."""
     lst = listing(spark, data_dir)
     target = IG.new_target(spark, folder)
     IG.ingest_incremental(spark, lst, target, folder)
     cursor = IG.stored_cursor(spark, target)
     second = IG.ingest_incremental(spark, lst, target, folder)
-    added = (
-        spark.table(T.quote(target.name))
-        .where(F.col(T.LOAD_ID) == F.lit(second.load_id))
-        .groupBy("_source_full")
-        .agg(F.count(F.lit(1)).alias("rows_added"))
-    )
+    added = _stored_per(spark, target, "_source_full", T.LOAD_ID).where(F.col(T.LOAD_ID) == F.lit(second.load_id))
     reread = IG.file_facts(lst, folder).where(~P.text_below("_sync_ts", cursor))
-    return reread.join(added, "_source_full", "left").select(
-        "_source_full", "object_lines", F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added")
-    )
+    return reread.join(added, "_source_full", "left").select("_source_full", "object_lines", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_added"))
 
 
 def ingest_incremental_replay(spark: SparkSession, data_dir: str, initial: str = "2001-01-01", folder: str = "invoices_v2") -> DataFrame:
-    """Daily incremental runs by arrival day with one global cursor: what each run added and skipped."""
-    facts = IG.file_facts(listing(spark, data_dir), folder)
-    return IG.replay_runs(IG.replay(facts, initial), IG.cursor_steps(facts, initial))
+    """Daily incremental runs by arrival day with one global cursor: what each run stored and skipped."""
+    target = IG.new_target(spark, folder)
+    facts = IG.ingest_daily(spark, listing(spark, data_dir), target, folder, initial)
+    runs = facts.groupBy(F.col("arrival_day").alias("run_date")).agg(F.count_if(~F.col("read")).alias("new_files_skipped"))
+    rows = _stored_per(spark, target, T.LOAD_ID).select(F.to_date(T.LOAD_ID).alias("run_date"), "rows")
+    return IG.cursor_steps(facts, initial).join(runs, "run_date").join(rows, "run_date", "left").select(
+        "run_date", "cursor_before", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_added"), "new_files_skipped", "cursor_after"
+    )
 
 
 def ingest_incremental_per_tenant(spark: SparkSession, data_dir: str, initial: str = "2001-01-01", folder: str = "invoices_v2") -> DataFrame:
-    """Daily incremental runs with one cursor per tenant: rows added and files newly skipped per run and tenant."""
-    facts = IG.file_facts(listing(spark, data_dir), folder)
-    replayed = IG.replay(facts, initial, per_tenant=True)
-    return (
-        replayed.groupBy(F.col("arrival_day").alias("run_date"), "_org_id")
-        .agg(
-            F.sum(F.when(F.col("read"), F.col("object_lines")).otherwise(0)).cast("bigint").alias("rows_added"),
-            F.sum((~F.col("read")).cast("bigint")).alias("new_files_skipped"),
-        )
-        .where((F.col("rows_added") > 0) | (F.col("new_files_skipped") > 0))
+    """Daily incremental runs with one cursor per tenant: rows stored and files newly skipped per run and tenant."""
+    target = IG.new_target(spark, folder)
+    facts = IG.ingest_daily(spark, listing(spark, data_dir), target, folder, initial, per_tenant=True)
+    skipped = facts.where("not read").select(F.col("arrival_day").alias("run_date"), "_org_id", F.lit(0).alias("rows"), F.lit(1).alias("files"))
+    rows = _stored_per(spark, target, T.LOAD_ID, "_org_id").select(F.to_date(T.LOAD_ID).alias("run_date"), "_org_id", "rows", F.lit(0).alias("files"))
+    return skipped.union(rows).groupBy("run_date", "_org_id").agg(F.sum("rows").alias("rows_added"), F.sum("files").alias("new_files_skipped"))
+
+
+def backfill_skipped_files(spark: SparkSession, data_dir: str, folder: str = "invoices_v2") -> DataFrame:
+    """Files that daily incremental runs left out for good, and the rows that one backfill stored for each."""
+    lst = listing(spark, data_dir)
+    target = IG.new_target(spark, folder)
+    IG.ingest_daily(spark, lst, target, folder)
+    late = IG.backfill(spark, lst, target, folder)
+    added = spark.table(T.quote(target.name)).where(F.col(T.LOAD_ID) == F.lit(late.load_id))
+    return added.groupBy("_source_full", "_org_id", "_sync_ts").agg(F.count(F.lit(1)).alias("rows_added"))
+
+
+def ingest_strict(spark: SparkSession, data_dir: str, folder: str = "invoices_v2") -> DataFrame:
+    """Daily runs per tenant that stop at the first line they can't take: outcome, stored rows and stopping line."""
+    target = IG.new_target(spark, folder)
+    runs = IG.ingest_strict(spark, listing(spark, data_dir), target, folder)
+    rows = _stored_per(spark, target, T.LOAD_ID, "_org_id").select(F.to_date(T.LOAD_ID).alias("_day"), F.col("_org_id").alias("_org"), "rows")
+    return runs.join(rows, runs["_org_id"].eqNullSafe(rows["_org"]) & (runs["run_date"] == rows["_day"]), "left").select(
+        "_org_id", "run_date", "outcome", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_stored"), "stop_file", "stop_line", "reason"
+    )
+
+
+def ingest_drifting_loads(spark: SparkSession, data_dir: str, folder: str = "invoices_v2") -> DataFrame:
+    """Daily loads while keys and types change: per load and key, values offered, stored as typed and stored as text."""
+    lst = listing(spark, data_dir)
+    target = IG.new_target(spark, folder)
+    IG.ingest_by_day(spark, lst, target, folder)
+    columns = IG.payload_columns(spark, target)
+    table = spark.table(T.quote(target.name))
+    cells = lambda names: F.array(*[F.when(F.col(T.quote(name)).isNotNull(), F.lit(key)) for key, name in names.items()]).cast("array<string>")
+    held = table.select(F.to_date(T.LOAD_ID).alias("load_date"), cells(columns.names).alias("typed"), cells(columns.diverted).alias("text"))
+    part = lambda name: held.select("load_date", F.explode(F.array_compact(name)).alias("column"), F.lit(name).alias("at"))
+    sent = landing.object_records(lst, folder).select(F.to_date("modification_time").alias("load_date"), F.explode("payload").alias("column", "_v"))
+    sent = sent.where(~SC.is_lineage_name(F.col("column")) & (F.schema_of_variant("_v") != "VOID")).select("load_date", "column", F.lit("sent").alias("at"))
+    count = lambda name: F.count_if(F.col("at") == name)
+    return part("typed").union(part("text")).union(sent).groupBy("load_date", "column").agg(
+        count("sent").alias("offered"), count("typed").alias("stored"), count("text").alias("diverted")
     )
 
 
@@ -170,7 +205,7 @@ def load_dataset_table(
     table = table or folder
     target = IG.new_target(spark, table, dataset)
     IG.ingest_full(spark, listing(spark, data_dir), target, folder)
-    fields = [f for f in T.table_schema(spark, target.name).fields if f.name not in INTERNAL]
+    fields = [f for f in T.table_schema(spark, target.name).fields if f.name not in IG.INTERNAL]
     return spark.createDataFrame(
         [(f.name, f.dataType.simpleString()) for f in fields], "column string, data_type string"
     )
@@ -189,12 +224,7 @@ def infer_schema(spark: SparkSession, data_dir: str, folder: str = "invoices_v2"
 def evolve_schema(spark: SparkSession, data_dir: str, folder: str = "invoices_v2") -> DataFrame:
     """Daily loads into one table whose columns grow: every final column, its type and the day that added it."""
     target = IG.new_target(spark, folder)
-    history = IG.evolve_by_day(spark, listing(spark, data_dir), target, folder)
-    stored = T.table_schema(spark, target.name)
-    added_on = {name: day for name, _, day in history}
-    rows = [
-        (f.name, f.dataType.simpleString(), added_on[f.name])
-        for f in stored.fields
-        if f.name in added_on
-    ]
-    return spark.createDataFrame(rows, "column string, data_type string, added_on date")
+    added = dict(IG.ingest_by_day(spark, listing(spark, data_dir), target, folder).added)
+    fields = [f for f in T.table_schema(spark, target.name).fields if f.name in added]
+    rows = [(f.name, f.dataType.simpleString(), added[f.name]) for f in fields]
+    return spark.createDataFrame(rows, "column string, data_type string, added_on string").withColumn("added_on", F.to_date("added_on"))

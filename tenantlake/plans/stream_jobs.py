@@ -38,7 +38,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, folder: str = "invoices_v2
     schema = SC.infer_payload_schema(landing.object_records(listing(spark, data_dir), folder))
     SJ.ingest_stream(_landing_stream(spark, data_dir), target, f"{root}/checkpoint", folder, schema)
     t = spark.table(T.quote(target.name))
-    return t.select(*[T.quote(c) for c in t.columns if c not in (IG.ROW_ID, T.LOAD_ID)])
+    return t.select(*[T.quote(c) for c in t.columns if c not in IG.INTERNAL])
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str, folder: str = "invoices_v2") -> DataFrame:

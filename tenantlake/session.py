@@ -20,6 +20,10 @@ REQUIRED_CONF = {
 }
 
 
+# Folders that this process has named and may delete again.
+_OWN_FOLDERS: set[str] = set()
+
+
 def configure_session(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs need; safe to call repeatedly."""
     for key, value in REQUIRED_CONF.items():
@@ -50,7 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def workspace_dir(spark: SparkSession, label: str) -> str:
     """A new folder under the shared checkpoint root for one job's tables."""
-    return f"{checkpoint_root(spark)}/tenantlake/{label}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/tenantlake/{label}-{uuid.uuid4().hex[:12]}"
+    _OWN_FOLDERS.add(folder)
+    return folder
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -65,6 +71,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(folder: str, spark: SparkSession) -> None:
+    """Delete a folder that :func:`workspace_dir` named in this run, once nothing reads it any more."""
+    if folder in _OWN_FOLDERS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _OWN_FOLDERS.discard(folder)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe identifier that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -72,14 +72,17 @@ def ingest_stream(
     do not depend on which records come first. Other keys add columns as they appear.
     """
     if schema is not None:
-        IG.ensure_tables(stream.sparkSession, target, schema)
+        columns = IG.payload_columns(stream.sparkSession, target)
+        columns.declare(schema)
+        IG.ensure_tables(stream.sparkSession, target, columns)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        recs = IG.with_row_ids(landing.records(batch, folder))
-        IG.store(spark, recs, target, batch_load_id(stream_id(spark, checkpoint), batch_id))
+        IG.store(spark, landing.records(batch, folder, ("length",)), target, batch_load_id(stream_id(spark, checkpoint), batch_id))
 
     run_to_end(stream.writeStream.foreachBatch(load), checkpoint)
+    # Batches run in a session of their own; this one forgets what it knew of the table's columns.
+    stream.sparkSession.catalog.refreshTable(T.quote(IG.version_table(stream.sparkSession, target)))
 
 
 def quarantine_stream(stream: DataFrame, table: str, location: str, checkpoint: str, folder: str = landing.DEFAULT_FOLDER) -> None:
@@ -88,7 +91,7 @@ def quarantine_stream(stream: DataFrame, table: str, location: str, checkpoint:
         spark = batch.sparkSession
         T.ensure_table(spark, table, IG.QUARANTINE_SCHEMA, (T.LOAD_ID,), location=location)
         bad = landing.records(batch, folder).where(F.col("class") != J.OBJECT).select(
-            "_source_full", "line_no", "raw_line", F.col("class").alias("reason"), F.lit(None).cast("string").alias(IG.ROW_ID)
+            "_source_full", "line_no", "raw_line", F.col("class").alias("reason")
         )
         T.append_load(bad, table, batch_load_id(stream_id(spark, checkpoint), batch_id))
 

@@ -75,17 +75,9 @@ def test_closed_form_replay_equals_daily_runs(spark):
         days = sorted({m.date() for _, m, _ in files})
         for d in days:
             visible = [f for f in files if f[1].date() <= d]
-            if per_tenant:
-                added = 0
-                for org in sorted({landing_org(p) for p, _, _ in visible}, key=str):
-                    cursor_before = _count(spark, target)
-                    sub = [f for f in visible if landing_org(f[0]) == org]
-                    _incremental_for_tenant(spark, _listing(spark, sub), target, org)
-                    added += _count(spark, target) - cursor_before
-            else:
-                before = _count(spark, target)
-                IG.ingest_incremental(spark, _listing(spark, visible), target, "inv")
-                added = _count(spark, target) - before
+            before = _count(spark, target)
+            IG.ingest_incremental(spark, _listing(spark, visible), target, "inv", per_tenant=per_tenant)
+            added = _count(spark, target) - before
             real[d] = added
         facts = IG.file_facts(_listing(spark, files), "inv")
         replayed = IG.replay(facts, per_tenant=per_tenant)
@@ -94,37 +86,6 @@ def test_closed_form_replay_equals_daily_runs(spark):
         assert closed == real, per_tenant
 
 
-def landing_org(path):
-    for seg in path.split("/")[1:]:
-        if seg.startswith("OrgId="):
-            return seg.split("=", 1)[1]
-    return None
-
-
-def _incremental_for_tenant(spark, listing, target, org):
-    """An incremental run restricted to one tenant, with that tenant's own cursor."""
-    cursor = IG.INITIAL_CURSOR
-    if spark.catalog.tableExists(target.name):
-        t = spark.table(T.quote(target.name)).where(F.col("_org_id").eqNullSafe(F.lit(org)))
-        top = t.agg(F.max("_sync_ts")).first()[0]
-        cursor = max(cursor, top) if top is not None else cursor
-    IG.ingest_incremental(spark, listing, target, "inv", initial=cursor) if not spark.catalog.tableExists(target.name) else (
-        _run_with_cursor(spark, listing, target, cursor)
-    )
-
-
-def _run_with_cursor(spark, listing, target, cursor):
-    files = landing.eligible_files(listing, "inv")
-    from tenantlake.functions import paths as P
-
-    kept = files.where(~P.text_below("sync_ts", cursor))
-    recs = IG.with_row_ids(landing.classified(landing.lines(kept)))
-    seen = spark.table(T.quote(target.name)).select(IG.ROW_ID).unionByName(
-        spark.table(T.quote(target.quarantine)).select(IG.ROW_ID)
-    )
-    IG.store(spark, recs.join(seen, IG.ROW_ID, "left_anti"), target)
-
-
 def test_full_load_twice_and_quarantine(spark):
     folder = data_dir("sf0.001")
     rerun = ingest_jobs.ingest_full_rerun(spark, folder).collect()

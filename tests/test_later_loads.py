@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tenantlake.operators import ingest as IG
@@ -40,14 +41,48 @@ def test_later_loads_keep_every_value(spark):
         load(spark, _listing(spark, ("a", FIRST)), target, "inv")
         load(spark, _listing(spark, ("b", LATER)), target, "inv")
         rows = {r.k: r for r in spark.table(T.quote(target.name)).collect()}
-        assert [(rows[k].n, rows[k].n_raw) for k in (1, 2, 3, 4)] == [(1, None), (None, "12.75"), (None, "abc"), (7, None)]
-        assert [rows[k].o and rows[k].o.a for k in (1, 2, 3, 4)] == [1, None, None, 4]
-        assert [rows[k].o_raw and json.loads(rows[k].o_raw) for k in (1, 2, 3, 4)] == [None, {"a": 2.5}, {"a": 3, "b": "new"}, None]
+        assert [(rows[k].n, rows[k].n_raw) for k in (1, 2, 3, 4)] == [(1, None), (None, "12.75"), (None, '"abc"'), (7, None)]
+        assert [rows[k].o and (rows[k].o.a, rows[k].o.b) for k in (1, 2, 3, 4)] == [(1, None), None, (3, "new"), (4, None)]
+        assert [rows[k].o_raw for k in (1, 2, 3, 4)] == [None, '{"a": 2.5}', None, None]
         assert [rows[k].l for k in (1, 2, 3, 4)] == [[1], [1, 2], None, []]
         assert [rows[k].l_raw for k in (1, 2, 3, 4)] == [None, None, "[1.5]", None]
-        assert [rows[k].t for k in (1, 2, 3, 4)] == ["x", "5", '{"z":1}', None]
+        assert [(rows[k].t, rows[k].t_raw) for k in (1, 2, 3, 4)] == [("x", None), ("5", None), (None, '{"z": 1}'), (None, None)]
         assert [rows[k].extra for k in (1, 2, 3, 4)] == [None, None, None, True]
-        assert "k_raw" not in rows[1].asDict() and "t_raw" not in rows[1].asDict()
+        assert "k_raw" not in rows[1].asDict()
+
+
+def _loaded(spark, *loads):
+    """Rows by ``k`` after one load per argument, as dictionaries."""
+    target = IG.new_target(spark, "inv")
+    for i, lines in enumerate(loads):
+        IG.ingest_full(spark, _listing(spark, (f"f{i}", lines)), target, "inv")
+    return {r.k: r.asDict(recursive=True) for r in spark.table(T.quote(target.name)).collect()}
+
+
+def test_values_stay_as_they_were_sent(spark):
+    """Lines made up to hold numbers that no column type keeps by itself, and keys named like the columns made for them."""
+    rows = _loaded(
+        spark,
+        ['{"k":1,"n":5,"mix":1,"e":[],"big":1,"d":0.5}', '{"k":2,"mix":{"a": 5}}', '{"k":3,"big":12345678901234567890}', '{"k":4,"d":0.12345678901234567}'],
+        ['{"k":5,"n":"x","n_raw":"mine"}', '{"k":6,"n":12.0,"e":[1]}', '{"k":7,"d":9007199254740993,"mix":2.50}', '{"k":8,"d":NaN,"n":1e2,"s":[{"q":1},{"q":NaN}]}', '{"k":9, "n" : [1, 2.0 ] , "n":true, "d":null}'],
+        ['{"k":10,"n_raw":7,"s":[{"q":0.1,"new":{"x":1}}]}', '{"k":11,"s":[{"q":"text"}],"load":1,"_load_id":"theirs"}'],
+    )
+    assert (rows[1]["mix"], rows[2]["mix"], rows[2]["mix_raw"]) == ("1", None, '{"a": 5}')
+    assert (rows[1]["big"], rows[3]["big"], rows[3]["big_raw"]) == (1, None, "12345678901234567890")
+    assert (rows[4]["d"], rows[4]["d_raw"]) in ((0.12345678901234567, None), (None, "0.12345678901234567"))
+    assert (rows[5]["n_raw"], rows[5]["n_raw_"]) == ("mine", '"x"')
+    assert (rows[6]["n"], rows[6]["n_raw_"], rows[6]["e"]) == (None, "12.0", ["1"])
+    assert (rows[7]["d"], rows[7]["d_raw"], rows[7]["mix"]) == (None, "9007199254740993", "2.5")
+    assert str(rows[8]["d"]) == "nan" and rows[8]["n_raw_"] == "1e2" and str(rows[8]["s"][1]["q"]) == "nan" and rows[8]["s"][0]["q"] == 1.0
+    assert (rows[9]["n"], rows[9]["n_raw_"], rows[9]["d"]) == (None, "true", None)
+    assert (rows[10]["n_raw"], rows[10]["s"]) == ("7", [{"q": 0.1, "new": {"x": 1}}])
+    assert (rows[11]["s"], rows[11]["s_raw"], rows[11]["_load_id_"]) == (None, '[{"q":"text"}]', "theirs")
+    assert rows[8]["s"][0]["new"] is None
+
+
+def test_names_that_differ_by_case_are_rejected(spark):
+    with pytest.raises(ValueError, match="differ only by case"):
+        _loaded(spark, ['{"k":1,"Total":1}', '{"k":1,"total":1}'])
 
 
 def test_reused_load_id_replaces_the_whole_load(spark):
