@@ -31,6 +31,7 @@ from tenantlake.operators import schema as SC
 from tenantlake.operators import tables as T
 from tenantlake.session import discard, stored, unique_name, workspace_dir
 from tenantlake.sources import landing
+from tenantlake.sources.tree import list_tree, with_content
 
 INITIAL_CURSOR = "2001-01-01"
 LINE_HASH = "_line_hash"
@@ -497,3 +498,32 @@ def skipped_files(replayed: DataFrame, steps: DataFrame) -> DataFrame:
     out = tagged.withColumn("first_skipped_on", first).where(F.col("first_skipped_on").isNotNull())
     never = ~F.col("read") | (F.col("object_lines") == 0)
     return out.select("path", F.col("_sync_ts").alias("sync_ts"), "first_skipped_on", never.alias("never_loaded"))
+
+
+def wanted(files: DataFrame) -> DataFrame:
+    """Listed files that a load opens, judged before any is read."""
+    return files.where(P.is_jsonl_name(P.file_name("path")) & (F.col("length") > 2))
+
+
+def ingest_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Load every source folder below ``root`` into a table of its own; what each file contributed.
+
+    Returns per JSON Lines file of more than two bytes ``path`` (relative to the root, as on
+    disk), ``org_id`` and ``sync_ts`` (its tags), ``size_in_bytes``, ``rows_stored`` and ``bad_lines``.
+    """
+    files = stored(wanted(list_tree(spark, root)), "files")
+    folders = [r[0] for r in files.select(P.folder("path")).distinct().collect()]
+    namespace = unique_name("tree")
+    counts = spark.createDataFrame([], "path string, rows_stored long, bad_lines long")
+    for i, folder in enumerate(sorted(folders)):
+        target = new_target(spark, f"folder_{i}", namespace)
+        ingest_full(spark, with_content(files.where(P.folder("path") == folder), root), target, folder)
+        path = F.concat(F.lit(f"{folder}/"), "_source_full").alias("path")
+        good = spark.table(T.quote(target.name)).select(path, F.lit(1).alias("good"), F.lit(0).alias("bad"))
+        bad = spark.table(T.quote(target.quarantine)).select(path, F.lit(0).alias("good"), F.lit(1).alias("bad"))
+        counts = counts.union(good.union(bad).groupBy("path").agg(F.sum("good"), F.sum("bad")))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    tag = lambda key: P.path_tag(P.relative_path("path"), key)
+    return files.join(counts, "path", "left").select(
+        "path", tag(P.TENANT_TAG).alias("org_id"), tag(P.SYNC_TAG).alias("sync_ts"), F.col("length").alias("size_in_bytes"), count("rows_stored"), count("bad_lines")
+    )

@@ -20,11 +20,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tenantlake.functions import jsonvalues as J
+from tenantlake.functions import paths as P
 from tenantlake.operators import ingest as IG
 from tenantlake.operators import invoices as INV
 from tenantlake.operators import tables as T
 from tenantlake.session import configure_session
 from tenantlake.sources import landing
+from tenantlake.sources.tree import stream_tree, with_content
 
 
 def stream_listing(spark: SparkSession, folder: str, pattern: str = "*", max_files: int | None = None) -> DataFrame:
@@ -85,6 +87,19 @@ def ingest_stream(
     stream.sparkSession.catalog.refreshTable(T.quote(IG.version_table(stream.sparkSession, target)))
 
 
+def ingest_tree_stream(
+    spark: SparkSession, root: str, target: IG.Target, checkpoint: str, folder: str = landing.DEFAULT_FOLDER, settle_seconds: float = 10
+) -> None:
+    """Load new files of a real folder tree, whatever their names, each micro-batch as one load."""
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        files = with_content(IG.wanted(batch).where(P.folder("path") == folder), root)
+        IG.store(batch.sparkSession, landing.records(files, folder, ("length",)), target, batch_load_id(stream_id(batch.sparkSession, checkpoint), batch_id))
+
+    run_to_end(stream_tree(spark, root, settle_seconds).writeStream.foreachBatch(load), checkpoint)
+    spark.catalog.refreshTable(T.quote(IG.version_table(spark, target)))
+
+
 def quarantine_stream(stream: DataFrame, table: str, location: str, checkpoint: str, folder: str = landing.DEFAULT_FOLDER) -> None:
     """Append each micro-batch's non-object lines to a quarantine table."""
     def load(batch: DataFrame, batch_id: int) -> None:
