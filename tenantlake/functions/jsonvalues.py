@@ -28,9 +28,10 @@ MALFORMED = "malformed"
 NON_OBJECT = "non_object"
 OBJECT = "object"
 
-_MARK = "\u0001"
+# A character that no JSON text holds.
+MARK = "\u0001"
 # A JSON string literal, written so that Java's regex engine does not recurse per character.
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def _col(c) -> Column:
@@ -39,17 +40,17 @@ def _col(c) -> Column:
 
 def _normalise_nonfinite(text: Column) -> Column:
     """Rewrite NaN / Infinity tokens outside string literals to parseable numbers."""
-    marked = F.regexp_replace(text, f"({_STRING})|(NaN|Infinity)", f"$1{_MARK}$2")
-    infinite = F.regexp_replace(marked, f"(?<![0-9.]){_MARK}Infinity(?![0-9])", "1e999")
-    not_a_number = F.regexp_replace(infinite, f"{_MARK}NaN(?![0-9])", "-0e-999")
-    return F.regexp_replace(not_a_number, _MARK, "")
+    marked = F.regexp_replace(text, f"({STRING})|(NaN|Infinity)", f"$1{MARK}$2")
+    infinite = F.regexp_replace(marked, f"(?<![0-9.]){MARK}Infinity(?![0-9])", "1e999")
+    not_a_number = F.regexp_replace(infinite, f"{MARK}NaN(?![0-9])", "-0e-999")
+    return F.regexp_replace(not_a_number, MARK, "")
 
 
 def parse_ready_text(value) -> Column:
     """The line text handed to the parser (non-finite tokens rewritten when present)."""
     v = _col(value)
     has_token = (F.instr(v, "NaN") > 0) | (F.instr(v, "Infinity") > 0)
-    return F.when(has_token & (F.instr(v, _MARK) == 0), _normalise_nonfinite(v)).otherwise(v)
+    return F.when(has_token & (F.instr(v, MARK) == 0), _normalise_nonfinite(v)).otherwise(v)
 
 
 def wrapped_variant(text) -> Column:

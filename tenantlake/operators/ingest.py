@@ -148,7 +148,8 @@ class Staged:
     def __init__(self, recs: DataFrame, load: Column):
         self.spark = recs.sparkSession
         self.folder = workspace_dir(self.spark, "staged")
-        rows = recs.select(*self.COLUMNS, load.cast("string").alias(T.LOAD_ID))
+        line_hash = F.col(LINE_HASH) if LINE_HASH in recs.columns else F.unhex(F.md5("raw_line")).alias(LINE_HASH)
+        rows = recs.select(*self.COLUMNS, line_hash, load.cast("string").alias(T.LOAD_ID))
         rows.write.parquet(self.folder)
         self.lines = self.spark.read.schema(rows.schema).parquet(self.folder)
 
@@ -189,7 +190,7 @@ def publish(spark: SparkSession, lines: DataFrame, target: Target) -> LoadResult
     rows = objects.select(
         *SC.lineage_columns(), *[values[key].alias(name) for key, name in columns.names.items()],
         *[F.when(F.array_contains("_misfits", key), F.col("_written").getItem(key)).alias(columns.diverted[key]) for key in misfits],
-        F.unhex(F.md5("raw_line")).alias(LINE_HASH), T.LOAD_ID,
+        LINE_HASH, T.LOAD_ID,
     )
     is_object = F.col("class") == J.OBJECT
     files = lines.groupBy("_source_full", T.LOAD_ID).agg(
@@ -281,7 +282,7 @@ def without_stored_lines(spark: SparkSession, lines: DataFrame, target: Target,
     held = rows.join(again, [T.LOAD_ID, "_source_full"], "left_semi").unionByName(bad.join(again, [T.LOAD_ID, "_source_full"], "left_semi"))
     held = held.groupBy("_source_full", LINE_HASH).agg(F.count(F.lit(1)).alias("_held"))
     place = F.row_number().over(Window.partitionBy("_source_full", LINE_HASH).orderBy("line_no"))
-    found = lines.select("_source_full", "line_no", F.unhex(F.md5("raw_line")).alias(LINE_HASH)).join(held, ["_source_full", LINE_HASH])
+    found = lines.select("_source_full", "line_no", LINE_HASH).join(held, ["_source_full", LINE_HASH])
     stored_before = found.withColumn("_place", place).where("_place <= _held").select("_source_full", "line_no")
     return lines.join(stored_before, ["_source_full", "line_no"], "left_anti")
 

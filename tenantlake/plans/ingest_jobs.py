@@ -9,6 +9,7 @@ from tenantlake.functions import paths as P
 from tenantlake.operators import ingest as IG
 from tenantlake.operators import schema as SC
 from tenantlake.operators import tables as T
+from tenantlake.operators.recovery import recover_quarantined
 from tenantlake.plans.inputs import listing
 from tenantlake.session import unique_name
 from tenantlake.sources import landing
@@ -146,6 +147,13 @@ def ingest_strict(spark: SparkSession, data_dir: str, folder: str = "invoices_v2
     )
 
 
+def recover_quarantined_lines(spark: SparkSession, data_dir: str, folder: str = "invoices_v2") -> DataFrame:
+    """Every line that a full load quarantined, with the repair that made records of it, if one did."""
+    target = IG.new_target(spark, folder)
+    IG.ingest_full(spark, listing(spark, data_dir), target, folder)
+    return recover_quarantined(spark, target)
+
+
 def ingest_drifting_loads(spark: SparkSession, data_dir: str, folder: str = "invoices_v2") -> DataFrame:
     """Daily loads while keys and types change: per load and key, values offered, stored as typed and stored as text."""
     lst = listing(spark, data_dir)
