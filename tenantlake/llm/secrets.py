@@ -35,38 +35,43 @@ CLASSES = [
     (re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+"), 3.8),
 ]
 PART = re.compile(r"[A-Za-z0-9]{20,}")
-# Harmless strings: UUIDs, placeholders, paths or slugs made of words, words in camel case, and a word with a number.
+# A word, a number, an abbreviation or a name in camel case, as paths, slugs and product names are made of.
+_WORD = r"(?:[a-z]*(?:[A-Z][a-z]{2,}(?![a-z])|[0-9]{1,4}(?![0-9a-z]))+|[A-Z]?[a-z]+|[A-Z]{2,6}|[a-z]{1,2}[0-9]{1,2})"
+# Harmless strings: UUIDs, placeholders, and what is made of words.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
     r"(?i:.*(?:example|placeholder|changeme|xxxx).*)",
-    r"(?:[A-Z]?[a-z]+|[0-9]{1,4})(?:[/_=-]+(?:[A-Z]?[a-z]+|[0-9]{1,4}))*",
-    r"[a-z]*(?:[A-Z][a-z]{2,})+",
+    rf"[/_=-]*{_WORD}(?:[/_=-]+{_WORD})*[/_=-]*",
     r"(?:[a-z]+|[A-Z]+)[0-9]{1,4}",
 )
 
 
-def random_span(run: str, limit: float) -> tuple[int, int] | None:
-    """First start and last end of the windows of ``run`` whose entropy exceeds ``limit``."""
+def looks_random(string: str, limit: float) -> int | None:
+    """Start of the first window of ``string`` whose entropy exceeds ``limit``."""
     counts: dict[str, int] = {}
     weight = lambda n: n * math.log2(n) if n else 0.0
-    total, first, last = 0.0, None, 0
-    for i, c in enumerate(run):
+    total = 0.0
+    for i, c in enumerate(string):
         n = counts.get(c, 0)
         total += weight(n + 1) - weight(n)
         counts[c] = n + 1
         if i >= WINDOW:
-            old = run[i - WINDOW]
+            old = string[i - WINDOW]
             total += weight(counts[old] - 1) - weight(counts[old])
             counts[old] -= 1
         if i >= WINDOW - 1 and math.log2(WINDOW) - total / WINDOW > limit:
-            first, last = (i - WINDOW + 1 if first is None else first), i + 1
-    return None if first is None else (first, last)
+            return i - WINDOW + 1
+    return None
 
 
-def _judged(string: str) -> tuple[int, int] | None:
-    """The random span of ``string`` by the limit of its character class."""
+def random_span(string: str) -> tuple[int, int] | None:
+    """Where the key in ``string`` stands, by the limit of its character class: all of it, less a name that is assigned to."""
     limit = next((limit for letters, limit in CLASSES if letters.fullmatch(string)), None)
-    return limit and random_span(string, limit)
+    first = limit and looks_random(string, limit)
+    if first is None:
+        return None
+    name = string.rfind("=", 0, max(first + 1, len(string) // 2)) + 1
+    return (name, len(string)) if len(string) - name >= WINDOW else (0, len(string))
 
 
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
@@ -79,14 +84,16 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
         known = [(at + m.start(), 1, at + m.end()) for m in ACCESS.finditer(string) if len(m[0]) >= 20]
         known += [(at + m.start(), 2, at + m.end()) for m in HEX.finditer(string) if len(m[0]) >= 24]
         found += known
-        if known or allowed.fullmatch(string) or any(s <= at < e for s, _, e in found):
+        if any(s <= at < e for s, k, e in found if k == 0) or not known and allowed.fullmatch(string):
             continue
-        if span := _judged(string):
+        if not known and (span := random_span(string)):
             found.append((at + span[0], 3, at + span[1]))
             continue
-        for part in PART.finditer(string):  # a key may follow a name or a prefix
-            if part[0] != string and not allowed.fullmatch(part[0]) and (span := _judged(part[0])):
-                found.append((at + part.start() + span[0], 3, at + part.start() + span[1]))
+        for part in PART.finditer(string):  # a key may follow a name, a prefix or another key
+            start, end = at + part.start(), at + part.end()
+            taken = any(s < end and start < e for s, _, e in known)
+            if part[0] != string and not taken and not allowed.fullmatch(part[0]) and (span := random_span(part[0])):
+                found.append((start + span[0], 3, start + span[1]))
     return sorted(found)
 
 
