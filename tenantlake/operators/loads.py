@@ -29,8 +29,9 @@ TABLE_SCHEMA = StructType(
         StructField("_load_id", StringType()),
     ]
 )
-# Marks of errors that come from another writer or the file system, so that the same load can succeed later.
-PASSING_ERRORS = ("java.io.", "FileNotFoundException", "FileAlreadyExistsException", "java.net.", "CONCURRENT")
+# Errors of a commit that met another one, so that the same load can succeed later.
+COMMIT_CONFLICTS = ("FileAlreadyExistsException", "FileNotFoundException", "PARTITIONS_ALREADY_EXIST", "CONCURRENT_")
+COMMIT_ATTEMPTS = 8
 
 
 @dataclass
@@ -107,17 +108,15 @@ def overlap_groups(log: DataFrame, load_ids: set[str]) -> list[list[str]]:
 
 
 def _commit_with_retry(frame: DataFrame, name: str, load_id: str) -> int:
-    """Commit a load, again after every passing conflict; returns the attempts. Errors that would recur are raised."""
-    attempt = 1
-    while True:
+    """Commit a load, again after a conflict with another commit; returns the attempts. Other errors, and lasting ones, are raised."""
+    for attempt in range(1, COMMIT_ATTEMPTS + 1):
         try:
             T.append_load(frame, name, load_id)
             return attempt
         except Exception as error:
-            if not any(mark in str(error) for mark in PASSING_ERRORS):
+            if attempt == COMMIT_ATTEMPTS or not any(mark in str(error) for mark in COMMIT_CONFLICTS):
                 raise
-            time.sleep(min(60, 0.1 * 2**attempt))
-            attempt += 1
+            time.sleep(0.1 * 2**attempt)
 
 
 def append_concurrent(

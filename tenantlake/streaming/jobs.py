@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tenantlake.functions import jsonvalues as J
 from tenantlake.functions import paths as P
@@ -113,62 +113,44 @@ def quarantine_stream(stream: DataFrame, table: str, location: str, checkpoint:
     run_to_end(stream.writeStream.foreachBatch(load), checkpoint)
 
 
-def per_file_counts(stream: DataFrame) -> DataFrame:
-    """Per landing file: folder, tag, arrival, size, eligibility, object and other lines."""
-    files = landing.files(stream)
-    lines = F.when(F.col("eligible"), landing_lines_classes()).otherwise(F.array())
-    return files.select(
-        "path", "folder", "org_id", "sync_ts", "modification_time", "length", "eligible",
-        F.aggregate(lines, F.lit(0).cast("bigint"), lambda acc, c: acc + F.when(c == J.OBJECT, 1).otherwise(0)).alias("records"),
-        F.aggregate(lines, F.lit(0).cast("bigint"), lambda acc, c: acc + F.when(c != J.OBJECT, 1).otherwise(0)).alias("bad_lines"),
-    )
-
-
-def landing_lines_classes():
-    """Classes of a file's lines, computed inside the row (no explode, so it works in any stream stage)."""
-    from tenantlake.functions import lines as L
-
-    def cls(latin):
-        raw = L.line_bytes(latin)
-        valid = L.is_valid_utf8(raw)
-        text = J.parse_ready_text(L.utf8_text(raw, valid))
-        return J.line_class(valid, text, J.wrapped_variant(text))
+def file_counts(batch: DataFrame) -> DataFrame:
+    """Landing files of a batch with their object lines (``records``) and other lines; files that no load opens have none."""
+    good = F.col("class") == J.OBJECT
+    lines = landing.records(batch, None).groupBy("path").agg(F.count_if(good).alias("records"), F.count_if(~good).alias("bad_lines"))
+    return landing.files(batch).drop("content").join(lines, "path", "left").fillna(0, ["records", "bad_lines"])
 
-    return F.transform(L.line_array("content"), cls)
 
+def _running_totals(stream: DataFrame, table: str, location: str, checkpoint: str, count, keys: list[str]) -> None:
+    """Keep ``table``, a view, at the sums of what ``count`` makes of each micro-batch.
 
-def tenant_counts_stream(stream: DataFrame, table: str, location: str, checkpoint: str) -> None:
-    """Running files, records and bad lines per folder and tenant, kept in checkpointed state."""
-    counts = per_file_counts(stream).where("eligible").groupBy("folder", "org_id").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("records").alias("records"), F.sum("bad_lines").alias("bad_lines")
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").option("path", location).saveAsTable(table)
+    Every batch adds its own counts as a load, so that files count however late they arrive, and
+    a batch that runs again replaces its counts.
+    """
+    parts = f"{table}__batches"
 
-    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark, counts = batch.sparkSession, count(batch)
+        schema = StructType([*counts.schema.fields, StructField(T.LOAD_ID, StringType())])
+        T.ensure_table(spark, parts, schema, (T.LOAD_ID,), location=location)
+        T.append_load(counts, parts, batch_load_id(stream_id(spark, checkpoint), batch_id))
+        names = [c if c in keys else f"CAST(sum({c}) AS BIGINT) AS {c}" for c in counts.columns]
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {T.quote(table)} AS SELECT {', '.join(names)} FROM {T.quote(parts)} GROUP BY {', '.join(keys)}")
 
+    run_to_end(stream.writeStream.foreachBatch(add), checkpoint)
 
-def hourly_arrivals_stream(stream: DataFrame, table: str, location: str, checkpoint: str, lateness: str = "1 hour") -> None:
-    """Files, bytes and records per folder in hourly windows of arrival time.
 
-    The watermark lets Spark drop a window's state once arrivals have moved
-    ``lateness`` past it; each micro-batch replaces the rows of the windows it
-    changed, so the table always holds every window's latest totals.
-    """
-    facts = per_file_counts(stream).withWatermark("modification_time", lateness)
-    windows = facts.groupBy(F.window("modification_time", "1 hour"), "folder").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("length").cast("bigint").alias("bytes"),
-        F.sum(F.when(F.col("eligible"), F.col("records")).otherwise(0)).cast("bigint").alias("records"),
-    ).select(F.col("window.start").alias("window_start"), "folder", "files", "bytes", "records")
+def tenant_counts_stream(stream: DataFrame, table: str, location: str, checkpoint: str) -> None:
+    """Running files, records and bad lines per folder and tenant."""
+    sums = [F.count(F.lit(1)).alias("files"), F.sum("records").alias("records"), F.sum("bad_lines").alias("bad_lines")]
+    count = lambda batch: file_counts(batch).where("eligible").groupBy("folder", "org_id").agg(*sums)
+    _running_totals(stream, table, location, checkpoint, count, ["folder", "org_id"])
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        T.ensure_table(spark, table, batch.schema, ("window_start", "folder"), location=location)
-        T.insert_rows(batch, table, replace_partitions=True)
 
-    run_to_end(windows.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+def hourly_arrivals_stream(stream: DataFrame, table: str, location: str, checkpoint: str) -> None:
+    """Files, bytes and records per folder in hourly windows of arrival time, late files included."""
+    sums = [F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"), F.sum("records").alias("records")]
+    count = lambda batch: file_counts(batch).groupBy(F.date_trunc("hour", "modification_time").alias("window_start"), "folder").agg(*sums)
+    _running_totals(stream, table, location, checkpoint, count, ["window_start", "folder"])
 
 
 LATE_SCHEMA = "path string, folder string, org_id string, sync_ts string, newest_seen string"
