@@ -24,7 +24,7 @@ def test_late_files_count_however_they_are_batched(spark):
         (good if cls == "object" else bad)[path] += 1
     hours, tenants = Counter(), Counter()
     for path, mtime, length, _ in brute.listing(FOLDER):
-        hour = (mtime.replace(minute=0, second=0, microsecond=0), path.split("/")[0])
+        hour = (mtime.replace(minute=0, second=0, microsecond=0, tzinfo=None), path.split("/")[0])
         hours.update({(*hour, "files"): 1, (*hour, "bytes"): length, (*hour, "records"): good[path]})
         if brute.eligible(path, length, None):
             tenant = (path.split("/")[0], brute.tags(path)[0])
