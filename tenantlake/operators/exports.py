@@ -7,12 +7,16 @@ outer join, so a side that is missing simply contributes zeros.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.functions import synctime as S
 from tenantlake.operators import stats
+from tenantlake.operators import ingest as IG
+from tenantlake.operators import tables as T
 from tenantlake.operators.ingest import file_facts
+from tenantlake.session import stored
+from tenantlake.sources import landing
 
 TRIPLE = ("folder", "org_id", "sync_ts")
 
@@ -96,6 +100,35 @@ def duplicate_manifests(manifests: DataFrame) -> DataFrame:
     )
 
 
+def verified_exports(listing: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Exports with what their manifests announced, each manifest counted once, and whether exactly that has landed."""
+    once = manifests.dropDuplicates(["org_id", "folder", "sync_ts", "file_count", "record_count"])
+    announced = lambda name: F.when(F.col("manifests") > 0, F.col(name))
+    return reconcile_exports(listing, once).select(
+        *TRIPLE, announced("expected_files").alias("announced_files"), announced("expected_records").alias("announced_records"),
+        "landed_files", "landed_records", (F.col("status") == "match").alias("published"),
+    )
+
+
+def publish_verified_exports(spark: SparkSession, listing: DataFrame, manifests: DataFrame, targets: dict[str, IG.Target]) -> DataFrame:
+    """Load exports that landed exactly as announced into their folder's table in ``targets``; all others are held back.
+
+    What a run publishes for a folder is one load, so that readers see each export whole or not
+    at all. Exports that are there already are not read again, and stay if more files land later.
+    Returns :func:`verified_exports`
+    with ``rows_published``, the rows that the tables hold from each export.
+    """
+    exports = stored(verified_exports(listing, manifests), "exports")
+    files = landing.eligible_files(listing).select("path", "folder", "org_id", "sync_ts")
+    chosen = listing.join(files.join(exports.where("published"), list(TRIPLE), "left_semi").select("path"), "path", "left_semi")
+    rows = spark.createDataFrame([], "folder string, org_id string, sync_ts string, rows_published long")
+    for folder, target in targets.items():
+        IG.backfill(spark, chosen, target, folder)
+        held = spark.table(T.quote(target.name)).groupBy(F.lit(folder).alias("folder"), "_org_id", "_sync_ts")
+        rows = rows.union(held.agg(F.count(F.lit(1))))
+    return exports.join(rows, list(TRIPLE), "left").fillna(0, ["rows_published"])
+
+
 def export_completeness_by_month(reconciled: DataFrame) -> DataFrame:
     """Per tenant and month of announcement: announced exports, fully landed ones and missing ones."""
     announced = reconciled.where(F.col("manifests") > 0).withColumn(

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.functions import paths as P
+from tenantlake.operators import exports
 from tenantlake.operators import ingest as IG
 from tenantlake.operators import schema as SC
 from tenantlake.operators import tables as T
 from tenantlake.operators.recovery import recover_quarantined
-from tenantlake.plans.inputs import listing
+from tenantlake.plans.inputs import listing, table
 from tenantlake.session import unique_name
 from tenantlake.sources import landing
 
@@ -205,6 +206,15 @@ def ingest_all_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def publish_verified_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports that landed as announced, published in a table per folder, and the ones held back."""
+    lst = listing(spark, data_dir)
+    folders = [r[0] for r in landing.eligible_files(lst).select("folder").distinct().orderBy("folder").collect()]
+    namespace = unique_name("published")
+    targets = {folder: IG.new_target(spark, folder, namespace) for folder in folders}
+    return exports.publish_verified_exports(spark, lst, table(spark, data_dir, "export_manifests"), targets)
+
+
 def load_dataset_table(
     spark: SparkSession, data_dir: str, folder: str = "customers", dataset: str | None = None, table: str | None = None
 ) -> DataFrame:
