@@ -1,56 +1,27 @@
 """Loading batches of tenant rows into one shared, tenant-partitioned table.
 
 Batches are keyed by load id. Sequential series, concurrent writers and
-parallel loads with failures all go through :func:`tables.append_load`, so
-each load is its own commit into its own ``_load_id`` partition.
+parallel loads with failures all go through :func:`shared_table.append`, so
+readers see each load whole or not at all.
 """
 
 from __future__ import annotations
 
 import concurrent.futures as cf
 import time
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tenantlake.operators import tables as T
+from tenantlake.operators import shared_table as SH
 from tenantlake.operators.writer_audit import ROW_COLUMNS
-from tenantlake.session import unique_name, workspace_dir
-
-TABLE_SCHEMA = StructType(
-    [
-        StructField("id", StringType()),
-        StructField("org_id", StringType()),
-        StructField("value", DoubleType()),
-        StructField("source", StringType()),
-        StructField("ts", StringType()),
-        StructField("_load_id", StringType()),
-    ]
-)
+from tenantlake.session import workspace_dir
+
 # Errors of a commit that met another one, so that the same load can succeed later.
 COMMIT_CONFLICTS = ("FileAlreadyExistsException", "FileNotFoundException", "PARTITIONS_ALREADY_EXIST", "CONCURRENT_")
 COMMIT_ATTEMPTS = 8
 
 
-@dataclass
-class SharedTable:
-    name: str
-    location: str
-
-
-def create_shared_table(spark: SparkSession, label: str = "tenant_rows") -> SharedTable:
-    """A new namespace and tenant table, partitioned by load id then tenant, in the shared folder."""
-    root = workspace_dir(spark, label)
-    ns = unique_name("lake")
-    T.ensure_namespace(spark, ns, f"{root}/{ns}.db")
-    name = f"{ns}.tenant_rows"
-    location = f"{root}/{ns}.db/tenant_rows"
-    T.ensure_table(spark, name, TABLE_SCHEMA, ("_load_id", "org_id"), location=location)
-    return SharedTable(name, location)
-
-
 def batch_order(rows: DataFrame, log: DataFrame) -> list[str]:
     """Load ids of the stored batches in commit order: by log start time, unknown loads last by id."""
     ids = rows.where(F.col("load_id").isNotNull()).select("load_id").distinct()
@@ -72,14 +43,14 @@ def batch(rows: DataFrame, load_id: str) -> DataFrame:
     return rows.where(F.col("load_id") == F.lit(load_id)).select(*ROW_COLUMNS)
 
 
-def append_batches(spark: SparkSession, rows: DataFrame, log: DataFrame, table: SharedTable | None = None) -> SharedTable:
+def append_batches(spark: SparkSession, rows: DataFrame, log: DataFrame, table: SH.SharedTable | None = None) -> SH.SharedTable:
     """Commit every batch as its own load, in start order; duplicates accumulate."""
-    table = table or create_shared_table(spark)
+    table = table or SH.create(spark)
     rows = by_load(rows)
     for load_id in batch_order(rows, log):
-        T.append_load(batch(rows, load_id), table.name, load_id)
+        SH.append(batch(rows, load_id), table, load_id)
     # Creating the table again with it present keeps every row.
-    T.ensure_table(spark, table.name, TABLE_SCHEMA, ("_load_id", "org_id"), location=table.location)
+    SH.ensure(spark, table)
     return table
 
 
@@ -107,11 +78,11 @@ def overlap_groups(log: DataFrame, load_ids: set[str]) -> list[list[str]]:
     return groups
 
 
-def _commit_with_retry(frame: DataFrame, name: str, load_id: str) -> int:
+def _commit_with_retry(frame: DataFrame, table: SH.SharedTable, load_id: str) -> int:
     """Commit a load, again after a conflict with another commit; returns the attempts. Other errors, and lasting ones, are raised."""
     for attempt in range(1, COMMIT_ATTEMPTS + 1):
         try:
-            T.append_load(frame, name, load_id)
+            SH.append(frame, table, load_id)
             return attempt
         except Exception as error:
             if attempt == COMMIT_ATTEMPTS or not any(mark in str(error) for mark in COMMIT_CONFLICTS):
@@ -120,19 +91,19 @@ def _commit_with_retry(frame: DataFrame, name: str, load_id: str) -> int:
 
 
 def append_concurrent(
-    spark: SparkSession, rows: DataFrame, log: DataFrame, max_writers: int = 8, table: SharedTable | None = None
-) -> SharedTable:
+    spark: SparkSession, rows: DataFrame, log: DataFrame, max_writers: int = 8, table: SH.SharedTable | None = None
+) -> SH.SharedTable:
     """Write loads whose logged intervals overlap at the same time, one writer thread per load.
 
     A writer whose commit fails retries the same load id, which replaces any
     partial attempt, so each load ends up stored exactly once.
     """
-    table = table or create_shared_table(spark)
+    table = table or SH.create(spark)
     rows = by_load(rows)
     load_ids = set(batch_order(rows, log))
     with cf.ThreadPoolExecutor(max_workers=max_writers) as pool:
         for group in overlap_groups(log, load_ids):
-            futures = [pool.submit(_commit_with_retry, batch(rows, i), table.name, i) for i in group]
+            futures = [pool.submit(_commit_with_retry, batch(rows, i), table, i) for i in group]
             for f in futures:
                 f.result()
     return table
@@ -147,17 +118,17 @@ def append_parallel(
     spark: SparkSession,
     batches: dict[str, DataFrame],
     max_parallel: int = 4,
-    table: SharedTable | None = None,
-) -> tuple[SharedTable, list[tuple[str, str, str | None]]]:
+    table: SH.SharedTable | None = None,
+) -> tuple[SH.SharedTable, list[tuple[str, str, str | None]]]:
     """Run loads with at most ``max_parallel`` at a time; a failing load stops nothing else.
 
     Returns the table and (load_id, outcome, error) per load.
     """
-    table = table or create_shared_table(spark)
+    table = table or SH.create(spark)
 
     def run(load_id: str, frame: DataFrame):
         try:
-            T.append_load(frame, table.name, load_id)
+            SH.append(frame, table, load_id)
             return load_id, "ok", None
         except Exception as exc:
             return load_id, "failed", f"{type(exc).__name__}: {exc}"

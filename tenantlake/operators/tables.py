@@ -130,33 +130,6 @@ def read_path(spark: SparkSession, path: str, schema: str | StructType | None =
     return reader.parquet(path)
 
 
-def compact_table(spark: SparkSession, name: str, new_location: str, partition_by: str, max_files: int = 1) -> None:
-    """Rewrite a table into at most ``max_files`` files per ``partition_by`` value.
-
-    The rows are written to a new folder first; the table is then switched to
-    it in one catalog change, so readers see either the old or the new files.
-    """
-    df = spark.table(quote(name))
-    data_cols = [c for c in df.columns if c != partition_by]
-    salt = F.pmod(F.xxhash64(*[F.col(quote(c)) for c in data_cols]), F.lit(max_files))
-    (
-        df.repartition(F.col(quote(partition_by)), salt)
-        .write.mode("errorifexists")
-        .partitionBy(partition_by)
-        .parquet(new_location)
-    )
-    schema = df.select(*data_cols, partition_by).schema
-    ddl = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    staged = f"{name}__compacted_{uuid.uuid4().hex[:8]}"
-    spark.sql(
-        f"CREATE TABLE {quote(staged)} ({ddl}) USING parquet PARTITIONED BY ({quote(partition_by)}) "
-        f"LOCATION '{new_location}'"
-    )
-    spark.catalog.recoverPartitions(staged)
-    spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(name + '__before_compaction')}")
-    spark.sql(f"ALTER TABLE {quote(staged)} RENAME TO {quote(name)}")
-
-
 def append_loads(df: DataFrame, name: str) -> None:
     """Write many loads in one job: each distinct ``_load_id`` in ``df`` replaces that load's partitions.
 

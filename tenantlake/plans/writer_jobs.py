@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenantlake.operators import loads as LD
 from tenantlake.operators import repairs as R
+from tenantlake.operators import shared_table as SH
 from tenantlake.operators import tables as T
 from tenantlake.operators import writer_audit as W
 from tenantlake.plans.inputs import table
@@ -64,7 +65,7 @@ def from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.from_records(_rows(spark, data_dir))
 
 
-def _stored(spark: SparkSession, shared: LD.SharedTable) -> DataFrame:
+def _stored(spark: SparkSession, shared: SH.SharedTable) -> DataFrame:
     return spark.table(T.quote(shared.name)).select(*W.ROW_COLUMNS, "_load_id")
 
 
@@ -108,7 +109,7 @@ def rerun_loads_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
         _stored(spark, shared).groupBy("org_id").agg(F.count(F.lit(1)).alias("rows_before")).checkpoint(eager=True)
     )
     rerun = rows.where(F.col("load_id").isNotNull()).select(*W.ROW_COLUMNS, F.col("load_id").alias("_load_id"))
-    T.append_loads(rerun, shared.name)
+    SH.append_many(rerun, shared)
     after = _stored(spark, shared).groupBy("org_id").agg(F.count(F.lit(1)).alias("rows_after"))
     return before.join(after, "org_id", "full").select(
         "org_id",
@@ -120,9 +121,8 @@ def rerun_loads_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_tenant_table(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
     """The load-by-load table rewritten into at most ``max_files`` files per tenant partition."""
     shared = LD.append_batches(spark, _rows(spark, data_dir), _log(spark, data_dir))
-    target = f"{workspace_dir(spark, 'compacted')}/tenant_rows"
-    T.compact_table(spark, shared.name, target, "org_id", max_files)
-    return spark.table(T.quote(shared.name)).select(*W.ROW_COLUMNS, "_load_id")
+    SH.compact(spark, shared, max_files)
+    return _stored(spark, shared)
 
 
 def write_by_tenant(spark: SparkSession, data_dir: str) -> DataFrame:

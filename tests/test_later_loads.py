@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tenantlake.operators import ingest as IG
 from tenantlake.operators import loads as LD
 from tenantlake.operators import schema as SC
+from tenantlake.operators import shared_table as SH
 from tenantlake.operators import tables as T
 from tenantlake.sources import landing
 from tenantlake.streaming import jobs as SJ
@@ -90,16 +91,16 @@ def test_reused_load_id_replaces_the_whole_load(spark):
         [("a", "000001", 1.0, "w", "t", "L'1"), ("b", "000002", 2.0, "w", "t", "L'1"), ("c", "000002", 3.0, "w", "t", "L2")],
         "id string, org_id string, value double, source string, ts string, load_id string",
     )
-    shared = LD.create_shared_table(spark)
+    shared = SH.create(spark)
     for load_id in ("L'1", "L2"):
-        T.append_load(LD.batch(rows, load_id), shared.name, load_id)
+        SH.append(LD.batch(rows, load_id), shared, load_id)
     stored = lambda: sorted(r.id for r in spark.table(T.quote(shared.name)).collect())
     assert stored() == ["a", "b", "c"]
-    T.append_load(LD.batch(rows, "L'1").where("org_id = '000001'"), shared.name, "L'1")
+    SH.append(LD.batch(rows, "L'1").where("org_id = '000001'"), shared, "L'1")
     assert stored() == ["a", "c"]
-    T.append_load(LD.batch(rows, "L'1").limit(0), shared.name, "L'1")
+    SH.append(LD.batch(rows, "L'1").limit(0), shared, "L'1")
     assert stored() == ["c"]
-    T.append_load(LD.batch(rows, "L'1"), shared.name, "L'1")
+    SH.append(LD.batch(rows, "L'1"), shared, "L'1")
     assert stored() == ["a", "b", "c"]
 
 

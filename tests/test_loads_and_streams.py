@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tenantlake.operators import ingest as IG
 from tenantlake.operators import loads as LD
 from tenantlake.operators import load_model as LM
+from tenantlake.operators import shared_table as SH
 from tenantlake.operators import tables as T
 from tenantlake.plans import ingest_jobs, landing_jobs, writer_jobs
 from tenantlake.streaming import jobs as SJ
@@ -23,15 +24,15 @@ def test_failed_load_leaves_nothing_and_rerun_replaces(spark):
         [("a", "000001", 1.0, "w", "t", "L1"), ("b", "000001", 2.0, "w", "t", "L1"), ("c", "000002", 3.0, "w", "t", "L2")],
         "id string, org_id string, value double, source string, ts string, load_id string",
     )
-    shared = LD.create_shared_table(spark)
+    shared = SH.create(spark)
     batches = {"L1": LD.batch(rows, "L1"), "L2": LD.failing(LD.batch(rows, "L2"), "made-up failure for the test")}
     _, outcomes = LD.append_parallel(spark, batches, 2, shared)
     assert sorted(o[:2] for o in outcomes) == [("L1", "ok"), ("L2", "failed")]
     stored = spark.table(T.quote(shared.name))
     assert sorted(r._load_id for r in stored.collect()) == ["L1", "L1"]
-    T.append_load(LD.batch(rows, "L1"), shared.name, "L1")
+    SH.append(LD.batch(rows, "L1"), shared, "L1")
     assert spark.table(T.quote(shared.name)).count() == 2
-    T.append_load(LD.batch(rows, "L2"), shared.name, "L2")
+    SH.append(LD.batch(rows, "L2"), shared, "L2")
     assert spark.table(T.quote(shared.name)).where("org_id = '000002'").count() == 1
 
 
