@@ -140,6 +140,13 @@ def ensure_tables(spark: SparkSession, target: Target, columns: SC.PayloadColumn
     return current
 
 
+def declare(spark: SparkSession, target: Target, schema: StructType) -> None:
+    """Give the data table payload columns before its first load, so that no load decides their types."""
+    columns = payload_columns(spark, target)
+    columns.declare(schema)
+    ensure_tables(spark, target, columns)
+
+
 class Staged:
     """Classified lines written once to the shared folder, each with the load that it belongs to."""
 

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.functions import paths as P
 from tenantlake.operators import exports
 from tenantlake.operators import ingest as IG
+from tenantlake.operators import offboarding as OFF
 from tenantlake.operators import schema as SC
+from tenantlake.operators import shared_table as SH
 from tenantlake.operators import tables as T
 from tenantlake.operators.recovery import recover_quarantined
+from tenantlake.operators.writer_audit import ROW_COLUMNS
 from tenantlake.plans.inputs import listing, table
-from tenantlake.session import unique_name
+from tenantlake.session import unique_name, workspace_dir
 from tenantlake.sources import landing
 
 
-
 def _read_back(spark: SparkSession, target: IG.Target) -> DataFrame:
     t = spark.table(T.quote(target.name))
     return t.select(*[T.quote(c) for c in t.columns if c not in IG.INTERNAL])
@@ -191,21 +195,46 @@ def cursor_loss_by_tenant(spark: SparkSession, data_dir: str, initial: str = "20
     ).withColumn("lost", F.col("tenant_rows") - F.col("global_rows"))
 
 
-def ingest_all_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every source folder loaded into its own table in one namespace; rows per folder and tenant."""
+def _load_all_folders(spark: SparkSession, data_dir: str) -> dict[str, IG.Target]:
+    """Every source folder loaded into a table of its own, all in one namespace."""
     lst = listing(spark, data_dir)
     folders = [r["folder"] for r in landing.files(lst).select("folder").distinct().orderBy("folder").collect()]
     namespace = unique_name("raw")
-    counts = None
-    for folder in folders:
-        target = IG.new_target(spark, folder, namespace)
+    targets = {folder: IG.new_target(spark, folder, namespace) for folder in folders}
+    for folder, target in targets.items():
         IG.ingest_full(spark, lst, target, folder)
-        c = spark.table(T.quote(target.name)).groupBy("_org_id").agg(F.count(F.lit(1)).alias("rows"))
-        c = c.select(F.lit(folder).alias("folder"), "_org_id", "rows")
+    return targets
+
+
+def ingest_all_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source folder loaded into its own table in one namespace; rows per folder and tenant."""
+    counts = None
+    for folder, target in _load_all_folders(spark, data_dir).items():
+        c = _stored_per(spark, target, "_org_id").select(F.lit(folder).alias("folder"), "_org_id", "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
 
+def offboard_inactive_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenants who are no longer customers moved from all folder tables and the shared table to an archive; rows moved and kept."""
+    targets = list(_load_all_folders(spark, data_dir).values())
+    shared = SH.create(spark)
+    SH.append(table(spark, data_dir, "writer_rows").select(*ROW_COLUMNS), shared)
+    archive = unique_name("archive")
+    T.ensure_namespace(spark, archive, f"{workspace_dir(spark, 'archive')}/{archive}.db")
+    folders = [t.name for t in targets]
+    moved = [OFF.archived(IG.version_table(spark, t), archive) for t in targets if IG.exists(spark, t.name)]
+    leaving = table(spark, data_dir, "tenants").where("NOT active").select("org_id")
+    OFF.offboard(spark, leaving, targets, shared, archive)
+    counted = {
+        "records_archived": OFF.rows_per_tenant(spark, moved, "_org_id"), "records_kept": OFF.rows_per_tenant(spark, folders, "_org_id"),
+        "rows_archived": OFF.rows_per_tenant(spark, [OFF.archived(shared.rows, archive)], "org_id"), "rows_kept": OFF.rows_per_tenant(spark, [shared.name], "org_id"),
+    }
+    parts = [rows.select("org_id", *[(F.col("rows") if name == mine else F.lit(0)).alias(name) for name in counted]) for mine, rows in counted.items()]
+    total = reduce(DataFrame.union, parts).groupBy("org_id").agg(*[F.sum(name).alias(name) for name in counted])
+    return total.select("org_id", (F.col("records_archived") + F.col("rows_archived") > 0).alias("offboarded"), *counted)
+
+
 def publish_verified_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports that landed as announced, published in a table per folder, and the ones held back."""
     lst = listing(spark, data_dir)

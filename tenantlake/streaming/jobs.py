@@ -74,9 +74,7 @@ def ingest_stream(
     do not depend on which records come first. Other keys add columns as they appear.
     """
     if schema is not None:
-        columns = IG.payload_columns(stream.sparkSession, target)
-        columns.declare(schema)
-        IG.ensure_tables(stream.sparkSession, target, columns)
+        IG.declare(stream.sparkSession, target, schema)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
