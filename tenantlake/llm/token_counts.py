@@ -4,7 +4,7 @@ Each document keeps a segment tree: its leaves are stretches of text that begin
 the tokeniser always begins a new pre-token, its inner nodes sum characters and tokens.
 An edit finds its leaves by descending the character sums, re-encodes only those leaves
 and the characters that decide whether their borders still hold, and updates the sums
-above them. The count of the whole text is the root.
+above them. Leaves that outgrow their size split. The count of the whole text is the root.
 """
 
 from __future__ import annotations
@@ -33,15 +33,14 @@ def load_encoding(path: str):
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def cut(text: str, most: int | None = None) -> list[str]:
-    """``text`` in stretches of about LEAF_CHARS (``most`` of them at most), cut before single blanks between other characters.
+def cut(text: str) -> list[str]:
+    """``text`` in stretches of about LEAF_CHARS, cut before single blanks between other characters.
 
     No pre-token reaches across such a place, whatever stands further away.
     """
-    size = max(LEAF_CHARS, -(-len(text) // most) if most else 0)
     out, start = [], 0
-    while len(text) - start > size and (most is None or len(out) < most - 1):
-        at = text.find(" ", start + size)
+    while len(text) - start > LEAF_CHARS:
+        at = text.find(" ", start + LEAF_CHARS)
         while at > 0 and (at + 1 >= len(text) or text[at - 1].isspace() or text[at + 1].isspace()):
             at = text.find(" ", at + 1)
         if at < 0:
@@ -59,10 +58,14 @@ class SegmentTree:
 
     @classmethod
     def build(cls, text: str, count) -> SegmentTree:
-        leaves = cut(text)
+        return cls.over([(len(x), count(x)) for x in cut(text)])
+
+    @classmethod
+    def over(cls, leaves: list[tuple[int, int]]) -> SegmentTree:
+        """The tree over leaves of so many characters and tokens."""
         width = 1 << (len(leaves) - 1).bit_length()
-        padding = [0] * (width - len(leaves))
-        tree = cls([0] * width + [len(x) for x in leaves] + padding, [0] * width + [count(x) for x in leaves] + padding)
+        leaves = [(0, 0)] * width + leaves + [(0, 0)] * (width - len(leaves))
+        tree = cls([chars for chars, _ in leaves], [tokens for _, tokens in leaves])
         for node in range(width - 1, 0, -1):
             tree.sum(node)
         return tree
@@ -88,10 +91,14 @@ class SegmentTree:
         last, end = self.find(min(max(0, len(text) - 1), stop + 2))
         end += self.chars[last]
         fresh = text[begin:start] + insert + text[stop:end]
-        pieces = cut(fresh, last - first + 1)
+        pieces = [(len(x), count(x)) for x in cut(fresh)]
+        if len(pieces) > last - first + 1:  # leaves split, and the sums over all leaves are added up again
+            leaves = list(zip(self.chars, self.tokens))
+            tree = self.over([x for x in leaves[self.width : first] + pieces + leaves[last + 1 :] if x[0]])
+            self.chars, self.tokens, self.width = tree.chars, tree.tokens, tree.width
+            return text[:begin] + fresh + text[end:], len(fresh)
         for leaf in range(first, last + 1):
-            piece = pieces[leaf - first] if leaf - first < len(pieces) else ""
-            self.chars[leaf], self.tokens[leaf] = len(piece), count(piece)
+            self.chars[leaf], self.tokens[leaf] = pieces[leaf - first] if leaf - first < len(pieces) else (0, 0)
         low, high = first // 2, last // 2
         while low:
             for node in range(low, high + 1):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenantlake.llm.conversations import format_conversations
 from tenantlake.llm.packing import END_OF_TEXT, pack_texts
-from tenantlake.llm.token_counts import count_tokens, load_encoding, recount_edited
+from tenantlake.llm.token_counts import SegmentTree, count_tokens, load_encoding, recount_edited
 
 ODD = [None, "", "  \n ", "It's we'll 'stop' É e\u0301 ΣΑΣ. a<|endoftext|>b <|ENDOFTEXT|>", "x" * 5000, "日本語 テスト 123abc4.5", " lead", "trail ", "a  b\u00a0 c\n\n d"]
 
@@ -73,6 +73,17 @@ def test_one_small_edit_encodes_little(spark):
     assert recount_edited(counted.withColumn("edits", edits), path).first().n_encoded < 1200
 
 
+def test_a_text_that_grows_by_appending_encodes_little_each_time():
+    encoding = load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    count, text, rng = lambda x: len(encoding.encode_ordinary(x)), "", random.Random(3)
+    tree = SegmentTree.build(text, count)
+    for _ in range(600):
+        added = " ".join(rng.choice(["some", "more", "words", "it's", "12"]) for _ in range(9)) + rng.choice([" ", "", "\n"])
+        text, encoded = tree.replace(text, len(text), len(text), added, count)
+        assert encoded < 2000
+    assert len(text) > 15000 and tree.tokens[1] == count(text) and tree.chars[1] == len(text)
+
+
 def test_conversations(spark):
     # Made-up chat turns.
     whole = [("user", "Hi"), ("assistant", "Hello"), ("user", None), ("assistant", "")]
