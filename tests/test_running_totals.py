@@ -9,6 +9,7 @@ import pytest
 
 from tenantlake.operators import ingest as IG
 from tenantlake.operators import loads as LD
+from tenantlake.operators import shared_table as SH
 from tenantlake.operators import tables as T
 from tenantlake.sources import landing
 from tenantlake.streaming import jobs as SJ
@@ -51,7 +52,7 @@ def test_lasting_errors_end_a_load(spark, monkeypatch):
         tries.append(load_id)
         raise RuntimeError({"full": "java.io.IOException: No space left on device", "busy": "FileAlreadyExistsException: part"}[load_id])
 
-    monkeypatch.setattr(T, "append_load", commit)
+    monkeypatch.setattr(SH, "append", commit)
     monkeypatch.setattr(LD.time, "sleep", lambda seconds: None)
     for load_id in ("full", "busy"):
         with pytest.raises(RuntimeError):
