@@ -1,10 +1,10 @@
 """Exact nearest vectors by inner product, with a vector-approximation file.
 
-Vectors are dealt into blocks, and each block of queries meets each block of vectors
-in a task of its own. There every component is first cut to a few bits, the number of
-its cell. A scan over the cells bounds each inner product from below and above; exact
-vectors are then read from the highest possible score down, until the k-th best exact
-score beats whatever the rest could reach. The best of all blocks are the best overall.
+Each vector is cut to one byte per component, the number of its cell. Blocks of queries
+meet blocks of cells, never of exact vectors: a scan over the cells bounds each inner
+product from below and above, and only vectors that may still be among the best go on.
+Their exact vectors are read from the highest possible score down: first as many as are
+wanted, then those that could still beat the last of them.
 """
 
 from __future__ import annotations
@@ -16,49 +16,44 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantlake.session import configure_session
-
-BLOCK_ROWS = 2048
-CELL_BITS = 7
-
-
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """(query, vector, score) for the k highest scores of each query; ties go to smaller ids, own ids are left out."""
-    widest = int(max(np.abs(vectors).max(initial=0), 1))
-    shift = max(0, widest.bit_length() - CELL_BITS)
-    cells = (vectors >> shift).astype(np.float64) * 2.0**shift  # lower corner of each vector's cell
-    size = float(2**shift - 1)
-    middle = queries.astype(np.float64) @ cells.T
-    slack = queries.shape[1] * float(np.abs(queries).max(initial=0)) * widest * 2.0**-50  # rounding of very large scores
-    highest = middle + size * np.maximum(queries, 0).sum(1, keepdims=True) + slack
-    lowest = middle + size * np.minimum(queries, 0).sum(1, keepdims=True) - slack
-    out = []
-    for q in range(len(queries)):
-        other = np.flatnonzero(ids != query_ids[q])
-        if len(other) > k:
-            certain = np.partition(lowest[q, other], len(other) - k)[len(other) - k]
-            other = other[highest[q, other] >= certain]
-        other = other[np.argsort(-highest[q, other], kind="stable")]
-        best: list[tuple[int, int]] = []
-        for at in range(0, len(other), 64):
-            if len(best) == k and -best[-1][0] > highest[q, other[at]]:
-                break
-            read = other[at : at + 64]
-            best = sorted(best + list(zip((-(vectors[read] @ queries[q])).tolist(), ids[read].tolist())))[:k]
-        out += [(int(query_ids[q]), i, -s) for s, i in best]
-    return out
+from tenantlake.session import configure_session, stored
+
+QUERY_BLOCK = 16_384
+CELL_BLOCK = 131_072
+CELL_BITS = 7  # and a sign
+BOUNDS_AT_ONCE = 4_000_000
+
+
+def possible_best(queries: np.ndarray, query_ids: np.ndarray, cells: np.ndarray, shifts: np.ndarray, ids: np.ndarray, k: int) -> list[pd.DataFrame]:
+    """Per query, the vectors that may be among its k best, with the lowest and highest score each can have.
 
+    A component lies between cell * 2^shift and the start of the next cell.
+    """
+    size = 2.0**shifts
+    corners, width = cells.astype(np.float64).T * size, size - 1
+    widest = float(np.abs(corners).max(initial=0)) + float(size.max(initial=0))
+    out, step = [], max(1, BOUNDS_AT_ONCE // max(1, len(ids)))
+    for at in range(0, len(queries), step):
+        some, own = queries[at : at + step].astype(np.float64), query_ids[at : at + step]
+        slack = some.shape[1] * float(np.abs(some).max(initial=0)) * widest * 2.0**-50  # rounding of very large scores
+        corner = some @ corners
+        lowest = corner + np.minimum(some, 0).sum(1, keepdims=True) * width - slack
+        highest = corner + np.maximum(some, 0).sum(1, keepdims=True) * width + slack
+        itself = own[:, None] == ids
+        lowest[itself] = highest[itself] = -np.inf
+        certain = np.partition(lowest, len(ids) - k, axis=1)[:, len(ids) - k, None] if len(ids) > k else -np.inf
+        q, v = np.nonzero((highest >= certain) & ~itself)
+        out.append(pd.DataFrame({"query_id": own[q], "vec_id": ids[v], "lowest": lowest[q, v], "highest": highest[q, v]}))
+    return out
 
-def _blocks(scale: int, k: int):
-    def by_width(part: pd.DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        part = part.drop_duplicates("vec_id")
-        width = part["embedding"].map(len)
-        return {w: (g["vec_id"].to_numpy(np.int64), np.floor(np.stack(g["embedding"]).astype(np.float64) * scale).astype(np.int64).reshape(len(g), w)) for w, g in part.groupby(width)}
 
-    def run(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        asked, held = by_width(queries), by_width(vectors)
-        found = [row for w in asked if w in held for row in best_in_block(asked[w][1], asked[w][0], held[w][1], held[w][0], k)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+def _scan(k: int):
+    def run(queries: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "lowest": [], "highest": []})]
+        if len(queries) and len(held):
+            stack = lambda column, kind: np.stack(column).astype(kind).reshape(len(column), -1)
+            found += possible_best(stack(queries["whole"], np.int64), queries["vec_id"].to_numpy(), stack(held["cells"], np.int8), held["shift"].to_numpy(), held["vec_id"].to_numpy(), k)
+        return pd.concat(found).astype({"query_id": "int64", "vec_id": "int64"})
 
     return run
 
@@ -68,24 +63,49 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
 
     Takes ``vec_id`` and ``embedding`` (an array of numbers); other columns are
     ignored. Components count as floor(scale * x), and scores are exact whole numbers
-    as long as they fit 64 bits. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
-    ``score``; ties go to the smaller vec_id, and a query with fewer than ``k`` others
-    gets them all. Vectors that are null or hold null or non-finite components take no
-    part, nor do rows with a null id. Vectors meet only vectors of their own length.
-    Repeated rows count once.
+    as long as they fit 64 bits. Returns ``query_id``, ``rank`` (from 1), ``vec_id``,
+    ``score`` and ``n_read``, how many exact vectors were read for the query; ties go to
+    the smaller vec_id, and a query with fewer than ``k`` others gets them all. Vectors
+    that are null or hold null or non-finite components take no part, nor do rows with a
+    null id. Vectors meet only vectors of their own length. Repeated rows count once.
     """
     configure_session(vectors.sparkSession)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(math.inf)))
-    rows = vectors.withColumn("_asked", F.coalesce(is_query, F.lit(False))).where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)))
-    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", "_asked")
-    total, asked = rows.agg(F.count(F.lit(1)), F.count_if("_asked")).first()
-    across, down = max(1, math.ceil(total / BLOCK_ROWS)), max(1, math.ceil(asked / BLOCK_ROWS))
-
-    def deal(blocks: int, times: int, own: str, other: str):
-        side = rows.where("_asked") if own == "q" else rows
-        return side.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias(own), F.explode(F.sequence(F.lit(0), F.lit(times - 1)).cast("array<long>")).alias(other))
-
-    queries, held = deal(down, across, "q", "v").groupBy("v", "q"), deal(across, down, "v", "q").groupBy("v", "q")
-    best = queries.cogroup(held).applyInPandas(_blocks(scale, k), "query_id long, vec_id long, score long")
+    rows = vectors.withColumn("asked", F.coalesce(is_query, F.lit(False))).where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
+    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("whole"), "asked").dropDuplicates(["vec_id"])
+    largest = F.array_max(F.transform("whole", lambda x: F.greatest(x, -x - 1)))
+    bits = F.when(largest > 0, F.length(F.bin(largest))).otherwise(0)
+    rows = rows.withColumn("shift", F.greatest(bits - CELL_BITS, F.lit(0))).withColumn("cells", F.expr("transform(whole, x -> cast(shiftright(x, shift) as tinyint))"))
+    rows = stored(rows.withColumn("width", F.size("whole")), "vector-cells")
+
+    # Of equal vectors only the first k can be among the best, or k + 1 where one of them is the query itself.
+    copies = F.row_number().over(Window.partitionBy("whole").orderBy("vec_id"))
+    held = stored(rows.select("vec_id", "whole", "width", "shift", "cells", copies.alias("copy")).where(F.col("copy") <= k + 1), "distinct-cells")
+    queries = rows.where("asked").select("vec_id", "whole", "width")
+    across, down = max(1, math.ceil(held.count() / CELL_BLOCK)), max(1, math.ceil(queries.count() / QUERY_BLOCK))
+
+    def deal(side: DataFrame, blocks: int, times: int, own: str, other: str):
+        block, every = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias(own), F.sequence(F.lit(0), F.lit(times - 1)).cast("array<long>")
+        return side.select("*", block, F.explode(every).alias(other)).groupBy("width", "v", "q")
+
+    asked, scanned = deal(queries, down, across, "q", "v"), deal(held.select("vec_id", "width", "shift", "cells"), across, down, "v", "q")
+    bounds = asked.cogroup(scanned).applyInPandas(_scan(k), "query_id long, vec_id long, lowest double, highest double")
+    bounds = stored(bounds, "score-bounds")
+    by_low = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("lowest")))
+    certain = bounds.select("query_id", "lowest", by_low.alias("place")).where(F.col("place") <= k).groupBy("query_id").agg(F.when(F.count("*") == k, F.min("lowest")).alias("certain"))
+    possible = bounds.join(certain, "query_id").where("certain is null or highest >= certain").select("query_id", "vec_id", "highest")
+
+    def exact(pairs: DataFrame) -> DataFrame:
+        read = pairs.join(held.select("vec_id", F.col("whole").alias("b")), "vec_id").join(queries.select(F.col("vec_id").alias("query_id"), F.col("whole").alias("a")), "query_id")
+        return read.select("query_id", "vec_id", F.expr("aggregate(zip_with(a, b, (x, y) -> x * y), 0L, (s, x) -> s + x)").alias("score"))
+
+    by_high = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("highest"), "vec_id"))
+    possible = stored(possible.withColumn("place", by_high), "possible-vectors")
+    first = stored(exact(possible.where(F.col("place") <= k)), "first-scores")
+    last = first.groupBy("query_id").agg(F.min("score").alias("last"))
+    further = exact(possible.where(F.col("place") > k).join(last, "query_id").where("highest >= last"))
+    read = first.union(further)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    ranked = read.select("*", place.alias("rank"), F.count("*").over(Window.partitionBy("query_id")).alias("n_read"))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", "n_read")

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from tenantlake.llm.url_rules import judge_urls
-from tenantlake.llm.vector_search import best_in_block, nearest_vectors
+from tenantlake.llm.vector_search import nearest_vectors
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"), ("a.example.com/de/x/yz", "allow"), ("bare.org", "block")]
 
@@ -61,14 +61,28 @@ def test_nearest_vectors_equal_a_scan_of_all(spark):
             best = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))[:5]
             want |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(best)}
     got = nearest_vectors(df, F.col("vec_id") % 50 == 0).collect()
-    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    assert len(got) == len(want) and {tuple(r)[:4] for r in got} == want
     assert nearest_vectors(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
-def test_bounds_hold_for_large_components():
-    import numpy as np
+def test_large_and_uneven_components(spark):
+    rng = random.Random(1)
+    size = lambda: 2 ** rng.choice([0, 3, 12, 28])
+    rows = [(i, [float(rng.randrange(-w, w + 1)) for _ in range(5)]) for i, w in enumerate(size() for _ in range(300))]
+    rows.append((300, [-(2.0**28), 127.0, -128.0, 0.0, -1.0]))
+    got = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=3, scale=1).collect()
+    assert len(got) == 16 * 3
+    score = lambda q, v: sum(int(a) * int(b) for a, b in zip(rows[q][1], rows[v][1]))
+    for q in range(0, 301, 20):
+        best = sorted((-score(q, v), v) for v in range(301) if v != q)[:3]
+        assert sorted((-r.score, r.vec_id) for r in got if r.query_id == q) == best
 
-    rng = np.random.default_rng(1)
-    vectors, ids = rng.integers(-(2**28), 2**28, (300, 5)), np.arange(300)
-    for q, i, s in best_in_block(vectors[:20], ids[:20], vectors, ids, 3):
-        assert s == int(vectors[q] @ vectors[i]) and sum(int(vectors[q] @ v) > s for j, v in enumerate(vectors) if j != q) < 3
+
+def test_few_vectors_are_read_exactly(spark):
+    rng = random.Random(3)
+    rows = [(i, [rng.gauss(0, 0.2) for _ in range(16)]) for i in range(5000)]
+    rows[0] = (0, [1.0] * 16)
+    rows += [(i, rows[0][1]) for i in range(5000, 8000)]  # more than a third are copies
+    got = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0).collect()
+    assert len(got) == 80 * 5 and max(r.n_read for r in got) < 100
+    assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 0] == [5000, 5001, 5002, 5003, 5004]
