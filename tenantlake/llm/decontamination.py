@@ -29,7 +29,9 @@ UNITS = "km|cm|mm|m|miles?|kg|g|mg|tons?|l|ml|s|sec|seconds?|min|minutes?|h|hour
 def _words(text: str) -> str:
     """The words without punctuation at their edges; what is punctuation only stays as it is."""
     edge = f"[{INNER}&&[^{SOLO}]]"
-    return rf"regexp_extract_all({text}, '{edge}(?:[^\\s{SOLO}]*{edge})?|[{SOLO}]|(?<!\\S)[^\\s{INNER}]++(?!\\S)', 0)"
+    # Most words are plain letters up to a blank; read first, they never meet the costly character classes.
+    plain = rf'{FIRST}?[a-zß-öø-ÿ0-9#@~]++(?=[.,;:!?)"]*+(?!\\S))'
+    return rf"regexp_extract_all({text}, '{plain}|{edge}(?:[^\\s{SOLO}]*{edge})?|[{SOLO}]|(?<!\\S)[^\\s{INNER}]++(?!\\S)', 0)"
 
 
 def _template(text: str) -> F.Column:
@@ -37,7 +39,7 @@ def _template(text: str) -> F.Column:
     names = F.regexp_replace(text, rf"{NAME_START}(?: \p{{Lu}}\p{{L}}+)+|\p{{Lu}}(?<=[\p{{L}}\p{{N}},;] \p{{Lu}})\p{{L}}+", "@")
     firsts = F.regexp_replace(names, NAME_START, f"{FIRST}$0")
     numbers = F.regexp_replace(F.lower(firsts), r"[0-9](?:[0-9.,:/-]*[0-9])?", "#")
-    return F.regexp_replace(numbers, rf"(?<=#) ?(?:{UNITS})(?![\p{{L}}\p{{N}}])", "~")
+    return F.regexp_replace(numbers, rf"# ?(?:{UNITS})(?![\p{{L}}\p{{N}}])", "#~")
 
 
 def _filled(text: str) -> F.Column:
