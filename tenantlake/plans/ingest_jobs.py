@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.functions import paths as P
-from tenantlake.operators import exports
+from tenantlake.operators import corrections, exports
 from tenantlake.operators import ingest as IG
 from tenantlake.operators import offboarding as OFF
 from tenantlake.operators import schema as SC
@@ -215,6 +215,16 @@ def ingest_all_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def apply_corrected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All folders loaded, then files sent again after corrections put in the place of the files they correct."""
+    corrected = table(spark, data_dir, "corrected_files").select("path", "modification_time", "length", "content")
+    targets = _load_all_folders(spark, data_dir)
+    for r in landing.eligible_files(corrected).select("folder").distinct().collect():
+        if r["folder"] not in targets:
+            targets[r["folder"]] = IG.new_target(spark, r["folder"])
+    return corrections.apply_corrections(spark, listing(spark, data_dir), corrected, targets)
+
+
 def offboard_inactive_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenants who are no longer customers moved from all folder tables and the shared table to an archive; rows moved and kept."""
     targets = list(_load_all_folders(spark, data_dir).values())
