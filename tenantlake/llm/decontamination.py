@@ -36,7 +36,8 @@ def _words(text: str) -> str:
 
 def _template(text: str) -> F.Column:
     """The text with typed placeholders, and FIRST before capitalised words that may only begin a sentence."""
-    names = F.regexp_replace(text, rf"{NAME_START}(?: \p{{Lu}}\p{{L}}+)+|\p{{Lu}}(?<=[\p{{L}}\p{{N}},;] \p{{Lu}})\p{{L}}+", "@")
+    # The possessive ++ reads a row of names in a loop; a plain + would recurse for each and overflow the stack on long rows.
+    names = F.regexp_replace(text, rf"{NAME_START}(?: \p{{Lu}}\p{{L}}+)++|\p{{Lu}}(?<=[\p{{L}}\p{{N}},;] \p{{Lu}})\p{{L}}+", "@")
     firsts = F.regexp_replace(names, NAME_START, f"{FIRST}$0")
     numbers = F.regexp_replace(F.lower(firsts), r"[0-9](?:[0-9.,:/-]*[0-9])?", "#")
     return F.regexp_replace(numbers, rf"# ?(?:{UNITS})(?![\p{{L}}\p{{N}}])", "#~")
