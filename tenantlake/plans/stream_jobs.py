@@ -1,8 +1,8 @@
 """Streaming jobs run to the end of the available input, then read back.
 
-The stored landing listing is read as a file stream (``max_files`` listing
-files per micro-batch) with a checkpoint in the shared folder; each job
-returns its result table once every available file has been consumed.
+The stored landing listing, one file or many, is read as a file stream with a
+checkpoint in the shared folder; each job returns its result table once every
+available file has been consumed.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ def _setup(spark: SparkSession, label: str) -> tuple[str, str]:
     return root, ns
 
 
-def _landing_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    return SJ.stream_listing(spark, data_dir, "landing_files.parquet", max_files)
+def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SJ.stream_table(spark, f"{data_dir.rstrip('/')}/landing_files.parquet", landing.LISTING_SCHEMA)
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, folder: str = "invoices_v2") -> DataFrame:

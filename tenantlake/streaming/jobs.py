@@ -38,6 +38,13 @@ def stream_listing(spark: SparkSession, folder: str, pattern: str = "*", max_fil
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A stored Parquet table as a stream of its rows, whether ``path`` is one file or a folder of files."""
+    configure_session(spark)
+    # A file stream takes a single file only where a pattern names it; this one matches just the path.
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def stream_landing_root(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """A real landing root as a stream of landing-file rows, oldest files first."""
     configure_session(spark)
