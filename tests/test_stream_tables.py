@@ -13,6 +13,7 @@ from tests.conftest import rows_of
 
 JOBS = [
     stream_jobs.stream_arrivals_hourly,
+    stream_jobs.stream_late_files,
 ]
 
 
