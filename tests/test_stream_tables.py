@@ -14,6 +14,7 @@ from tests.conftest import rows_of
 JOBS = [
     stream_jobs.stream_arrivals_hourly,
     stream_jobs.stream_late_files,
+    stream_jobs.stream_latest_invoice_state,
 ]
 
 
