@@ -15,6 +15,7 @@ JOBS = [
     stream_jobs.stream_arrivals_hourly,
     stream_jobs.stream_late_files,
     stream_jobs.stream_latest_invoice_state,
+    stream_jobs.stream_quarantine,
 ]
 
 
