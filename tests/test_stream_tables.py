@@ -16,6 +16,7 @@ JOBS = [
     stream_jobs.stream_late_files,
     stream_jobs.stream_latest_invoice_state,
     stream_jobs.stream_quarantine,
+    stream_jobs.stream_tenant_counts,
 ]
 
 
