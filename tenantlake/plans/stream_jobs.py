@@ -78,10 +78,8 @@ def stream_latest_invoice_state(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_writer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     root, ns = _setup(spark, "stream_writer_reconcile")
-    log_schema = spark.read.parquet(f"{data_dir.rstrip('/')}/load_log.parquet").schema
-    rows_schema = spark.read.parquet(f"{data_dir.rstrip('/')}/writer_rows.parquet").schema
-    log_stream = spark.readStream.schema(log_schema).option("pathGlobFilter", "load_log.parquet").parquet(data_dir)
-    rows_stream = spark.readStream.schema(rows_schema).option("pathGlobFilter", "writer_rows.parquet").parquet(data_dir)
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("load_log", "writer_rows")]
+    log_stream, rows_stream = (SJ.stream_table(spark, path, spark.read.parquet(path).schema) for path in paths)
     table = f"{ns}.reconcile"
     SJ.writer_reconcile_stream(log_stream, rows_stream, table, f"{root}/{ns}.db/reconcile", f"{root}/checkpoint")
     return spark.table(T.quote(table)).select("org_id", "expected", "actual", "diff", "ok")

@@ -17,6 +17,7 @@ JOBS = [
     stream_jobs.stream_latest_invoice_state,
     stream_jobs.stream_quarantine,
     stream_jobs.stream_tenant_counts,
+    stream_jobs.stream_writer_reconcile,
 ]
 
 
