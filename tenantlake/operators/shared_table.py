@@ -16,6 +16,7 @@ import time
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tenantlake.operators import tables as T
 from tenantlake.session import stored, unique_name, workspace_dir
 
 ATTEMPT = "_attempt"
+COMMIT_GROUP = 1000
 TENANT = "org_id"
 ROWS_SCHEMA = StructType(
     [StructField(c, DoubleType() if c == "value" else StringType()) for c in ("id", "value", "source", "ts", T.LOAD_ID, ATTEMPT, TENANT)]
@@ -81,6 +83,18 @@ def append(rows: DataFrame, table: SharedTable, load_id: str | None = None) -> s
     return load_id
 
 
+def append_each(rows: DataFrame, table: SharedTable, load_ids: Iterable[str]) -> None:
+    """Append many loads, told apart by ``_load_id``, each with a commit record of its own, in the order of ``load_ids``.
+
+    One job stores the rows of all loads. Commit records reach the list of finished loads in
+    groups of ``COMMIT_GROUP``, as a file for each would soon be more than readers can open.
+    Rows of loads that are not in ``load_ids`` never show.
+    """
+    attempt = write(rows.hint("rebalance", TENANT), table)
+    for group in batched(load_ids, COMMIT_GROUP):
+        finish(rows.sparkSession, table, ((load_id, attempt, time.time_ns(), 0) for load_id in group))
+
+
 def append_many(rows: DataFrame, table: SharedTable) -> None:
     """Append many loads, told apart by ``_load_id``, in one job; they appear together."""
     rows = stored(rows, "loads")
@@ -105,8 +119,8 @@ def finish(spark: SparkSession, table: SharedTable, loads: Iterable[tuple[str, s
     path, name = spark._jvm.org.apache.hadoop.fs.Path, uuid.uuid4().hex
     hidden = path(folder, f".{name}")
     out = files.create(hidden)
-    for load in loads:
-        out.write(bytearray(json.dumps(dict(zip(FINISHED_SCHEMA.names, load))) + "\n", "utf-8"))
+    for group in batched(loads, COMMIT_GROUP):
+        out.write(bytearray("".join(json.dumps(dict(zip(FINISHED_SCHEMA.names, load))) + "\n" for load in group), "utf-8"))
     out.close()
     if not files.rename(hidden, path(folder, f"{name}.json")):
         raise OSError(f"could not list finished loads in {folder}")
