@@ -28,6 +28,7 @@ WANT = {
     "append_parallel_loads": [(i, "failed", 0, True) if status == "failed" else (i, "ok", SIZES[i], False) for i, _, _, status in LOG],
     "append_batches": STORED,
     "append_concurrent_tenants": [(t, n, len({r[5] for r in ROWS if r[1] == t})) for t, n in TENANTS.items()],
+    "compact_tenant_table": STORED,
 }
 
 
