@@ -98,7 +98,7 @@ def append_each(rows: DataFrame, table: SharedTable, load_ids: Iterable[str]) ->
 def append_many(rows: DataFrame, table: SharedTable) -> None:
     """Append many loads, told apart by ``_load_id``, in one job; they appear together."""
     rows = stored(rows, "loads")
-    attempt, now = write(rows, table), time.time_ns()
+    attempt, now = write(rows.hint("rebalance", TENANT), table), time.time_ns()
     loads = rows.select(T.LOAD_ID).distinct().toLocalIterator()
     finish(rows.sparkSession, table, ((r[0], attempt, now, 0) for r in loads))
 

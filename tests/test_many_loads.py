@@ -29,6 +29,7 @@ WANT = {
     "append_batches": STORED,
     "append_concurrent_tenants": [(t, n, len({r[5] for r in ROWS if r[1] == t})) for t, n in TENANTS.items()],
     "compact_tenant_table": STORED,
+    "rerun_loads_idempotent": [(t, n, n) for t, n in TENANTS.items()],
 }
 
 
