@@ -10,3 +10,7 @@ def test_lines_end_at_every_kind_of_break(spark):
     df = spark.createDataFrame([(i, bytearray(c)) for i, c in enumerate(contents)], "i int, content binary")
     found = df.select("i", L.line_array("content").alias("lines")).orderBy("i").collect()
     assert [[line.encode("latin-1") for line in r.lines] for r in found] == [c.splitlines() for c in contents]
+
+
+def test_generated_methods_are_small_enough_to_be_compiled(spark):
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
