@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tenantlake.functions import lines as L
+from tenantlake.operators import ingest as IG
+from tenantlake.operators import tables as T
+from tenantlake.sources import landing
 
 
 def test_lines_end_at_every_kind_of_break(spark):
@@ -14,3 +19,19 @@ def test_lines_end_at_every_kind_of_break(spark):
 
 def test_generated_methods_are_small_enough_to_be_compiled(spark):
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_new_files_are_staged_once(spark, monkeypatch):
+    staged = []
+
+    class Counted(IG.Staged):
+        def __init__(self, *args):
+            staged.append(args)
+            super().__init__(*args)
+
+    monkeypatch.setattr(IG, "Staged", Counted)
+    file = ("inv/OrgId=A/SyncTs=2024-01-02/a.jsonl", dt.datetime(2024, 3, 1), 16, bytearray(b'{"k": 1}\nbroken\n'))
+    target = IG.new_target(spark, "inv")
+    result = IG.ingest_incremental(spark, spark.createDataFrame([file], landing.LISTING_SCHEMA), target, "inv")
+    assert (len(staged), result.rows, result.quarantined) == (1, 1, 1)
+    assert [r[0] for r in spark.table(T.quote(target.name)).select(T.LOAD_ID).collect()] == [result.load_id]
