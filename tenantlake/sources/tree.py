@@ -21,40 +21,42 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 from tenantlake.session import configure_session, stored
 from tenantlake.sources.landing import LISTING_SCHEMA
 
-# Folders that are listed in tasks of their own, at least, if the tree has that many.
+# Tasks that list a tree, if it has that many folders; each lists several where there are more.
 LISTING_TASKS = 64
 TASK_BYTES = 64 << 20
 BATCH_BYTES = 16 << 20
 
 
-class Folder(InputPartition):
-    """A folder to list: with all below it, or its own files only."""
+class Folders(InputPartition):
+    """Folders to list, each with whether all below it counts or its own files only."""
 
-    def __init__(self, path: str, deep: bool):
-        self.path, self.deep = path, deep
+    def __init__(self, folders: list[tuple[str, bool]]):
+        self.folders = folders
 
 
 class _Tree(DataSourceReader):
     def __init__(self, root: str):
         self.root = root
 
-    def partitions(self) -> list[Folder]:
+    def partitions(self) -> list[Folders]:
         store, top = fs.FileSystem.from_uri(self.root)
         shallow, deep = [], [top]
         while deep and len(deep) < LISTING_TASKS:
             below = [i.path for folder in deep for i in store.get_file_info(fs.FileSelector(folder)) if i.type == fs.FileType.Directory]
             shallow, deep = shallow + deep, below
-        return [Folder(path, False) for path in shallow] + [Folder(path, True) for path in deep]
+        found = [(path, False) for path in shallow] + [(path, True) for path in deep]
+        return [Folders(found[i::LISTING_TASKS]) for i in range(min(LISTING_TASKS, len(found)))]
 
-    def read(self, partition: Folder) -> Iterator[tuple]:
+    def read(self, partition: Folders) -> Iterator[tuple]:
         store, top = fs.FileSystem.from_uri(self.root)
-        waiting = [partition.path]
+        waiting = list(partition.folders)
         while waiting:
-            for info in store.get_file_info(fs.FileSelector(waiting.pop())):
+            folder, deep = waiting.pop()
+            for info in store.get_file_info(fs.FileSelector(folder)):
                 if info.type == fs.FileType.File:
                     yield info.path[len(top.rstrip("/")) + 1 :], info.mtime, info.size
-                elif partition.deep:
-                    waiting.append(info.path)
+                elif deep:
+                    waiting.append((info.path, True))
 
 
 class _NewFiles(DataSourceStreamReader):
@@ -69,14 +71,14 @@ class _NewFiles(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         return {"until": time.time() - self.settle}
 
-    def partitions(self, start: dict, end: dict) -> list[Folder]:
+    def partitions(self, start: dict, end: dict) -> list[Folders]:
         self.start, self.end = start["until"], end["until"]
-        folders = self.tree.partitions()
-        for folder in folders:
-            folder.start, folder.end = self.start, self.end
-        return folders
+        parts = self.tree.partitions()
+        for part in parts:
+            part.start, part.end = self.start, self.end
+        return parts
 
-    def read(self, partition: Folder) -> Iterator[tuple]:
+    def read(self, partition: Folders) -> Iterator[tuple]:
         return (row for row in self.tree.read(partition) if partition.start < row[1].timestamp() <= partition.end)
 
 

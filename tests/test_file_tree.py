@@ -9,7 +9,7 @@ import pytest
 
 from tenantlake.operators import ingest as IG
 from tenantlake.operators import tables as T
-from tenantlake.sources.tree import list_tree
+from tenantlake.sources.tree import LISTING_TASKS, list_tree
 from tenantlake.streaming import jobs as SJ
 
 FILES = {
@@ -56,3 +56,13 @@ def test_the_tree_as_a_stream(spark, root):
         SJ.ingest_tree_stream(spark, root, target, checkpoint, "inv", settle_seconds=0)
         assert stored() == [1, 1, 2, 3]
     os.unlink(f"{root}/inv/_later.jsonl")
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(150):
+        (tmp_path / f"inv/OrgId={i}/deep").mkdir(parents=True)
+        (tmp_path / f"inv/OrgId={i}/deep/a.jsonl").write_text("{}\n")
+    (tmp_path / "inv/top.jsonl").write_text("{}\n")
+    files = list_tree(spark, str(tmp_path))
+    assert files.rdd.getNumPartitions() <= LISTING_TASKS
+    assert {r.path for r in files.collect()} == {"inv/top.jsonl", *(f"inv/OrgId={i}/deep/a.jsonl" for i in range(150))}
