@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tenantlake.functions import jsonvalues as J
 from tenantlake.functions import lines as L
 from tenantlake.operators import ingest as IG
 from tenantlake.operators import tables as T
@@ -35,3 +36,18 @@ def test_new_files_are_staged_once(spark, monkeypatch):
     result = IG.ingest_incremental(spark, spark.createDataFrame([file], landing.LISTING_SCHEMA), target, "inv")
     assert (len(staged), result.rows, result.quarantined) == (1, 1, 1)
     assert [r[0] for r in spark.table(T.quote(target.name)).select(T.LOAD_ID).collect()] == [result.load_id]
+
+
+def test_only_lines_with_long_numbers_are_read_for_values_that_do_not_fit(spark):
+    lines = ['{"k":1.5}', '{"k": [12, 123456789012.45]}', '{"k":1e5}', '{"k":"2024-01-01T00:00:00+00:00"}', '{"k":1234567890123456}', '{"k": [1,-0.12345678901234567]}', '{"k":1.5e-30}', '{"k":\t1E40}']
+    df = spark.createDataFrame([(i, bytearray(line.encode())) for i, line in enumerate(lines)], "i int, raw_line binary")
+    assert [r[0] for r in df.where(J.has_long_number("raw_line")).orderBy("i").collect()] == [4, 5, 6, 7]
+
+
+def test_long_numbers_are_kept_as_text_among_short_ones(spark):
+    rows = ['{"k": [1, 2.5]}', '{"k": [9007199254740993, 2.5]}', '{"k": [0.25, 3]}']
+    file = ("inv/OrgId=A/SyncTs=2024-01-02/a.jsonl", dt.datetime(2024, 3, 1), 99, bytearray("\n".join(rows).encode()))
+    target = IG.new_target(spark, "inv")
+    IG.ingest_full(spark, spark.createDataFrame([file], landing.LISTING_SCHEMA), target, "inv")
+    stored = {(tuple(r.k) if r.k else None, r.k_raw) for r in spark.table(T.quote(target.name)).collect()}
+    assert stored == {((1.0, 2.5), None), (None, "[9007199254740993, 2.5]"), ((0.25, 3.0), None)}
