@@ -7,6 +7,7 @@ import datetime as dt
 from tenantlake.functions import jsonvalues as J
 from tenantlake.functions import lines as L
 from tenantlake.operators import ingest as IG
+from tenantlake.operators import schema as SC
 from tenantlake.operators import tables as T
 from tenantlake.sources import landing
 
@@ -51,3 +52,19 @@ def test_long_numbers_are_kept_as_text_among_short_ones(spark):
     IG.ingest_full(spark, spark.createDataFrame([file], landing.LISTING_SCHEMA), target, "inv")
     stored = {(tuple(r.k) if r.k else None, r.k_raw) for r in spark.table(T.quote(target.name)).collect()}
     assert stored == {((1.0, 2.5), None), (None, "[9007199254740993, 2.5]"), ((0.25, 3.0), None)}
+
+
+def _files(spark, *tags, folder="inv"):
+    """One file with one record for each sync tag, a day apart."""
+    day = lambda i: dt.datetime(2024, 3, 1) + dt.timedelta(days=i)
+    rows = [(f"{folder}/OrgId=A/SyncTs={tag}/{i}.jsonl", day(i), 9, bytearray(b'{"k": 1}\n')) for i, tag in enumerate(tags)]
+    return spark.createDataFrame(rows, landing.LISTING_SCHEMA)
+
+
+def test_types_that_many_loads_share_are_read_once(spark, monkeypatch):
+    SC.seen_type.cache_clear()
+    read, parse = [], SC._parse
+    monkeypatch.setattr(SC, "_parse", lambda text, types: read.append(text) or parse(text, types))
+    files = landing.object_records(_files(spark, *["2024-01-01"] * 200), "inv")
+    seen = SC.seen_in_loads(files.withColumn("load", IG.by_arrival_day()), "load")
+    assert (len(seen), len(read)) == (200, 1)
