@@ -68,3 +68,13 @@ def test_types_that_many_loads_share_are_read_once(spark, monkeypatch):
     files = landing.object_records(_files(spark, *["2024-01-01"] * 200), "inv")
     seen = SC.seen_in_loads(files.withColumn("load", IG.by_arrival_day()), "load")
     assert (len(seen), len(read)) == (200, 1)
+
+
+def test_daily_loads_do_not_join_lines_with_files(spark, monkeypatch):
+    published, publish = [], IG.publish
+    monkeypatch.setattr(IG, "publish", lambda spark, lines, target: published.extend(lines.inputFiles()) or publish(spark, lines, target))
+    target = IG.new_target(spark, "inv")
+    facts = IG.ingest_daily(spark, _files(spark, "2024-02-01", "2024-01-01", "2024-02-02"), target, "inv")
+    assert {r._sync_ts: r.read for r in facts.collect()} == {"2024-02-01": True, "2024-01-01": False, "2024-02-02": True}
+    assert sorted(r[0] for r in spark.table(T.quote(target.name)).select("_sync_ts").collect()) == ["2024-02-01", "2024-02-02"]
+    assert published and not any("/file-facts-" in name for name in published)
