@@ -9,6 +9,7 @@ from tenantlake.functions import lines as L
 from tenantlake.operators import ingest as IG
 from tenantlake.operators import schema as SC
 from tenantlake.operators import tables as T
+from tenantlake.plans import ingest_jobs
 from tenantlake.sources import landing
 
 
@@ -78,3 +79,11 @@ def test_daily_loads_do_not_join_lines_with_files(spark, monkeypatch):
     assert {r._sync_ts: r.read for r in facts.collect()} == {"2024-02-01": True, "2024-01-01": False, "2024-02-02": True}
     assert sorted(r[0] for r in spark.table(T.quote(target.name)).select("_sync_ts").collect()) == ["2024-02-01", "2024-02-02"]
     assert published and not any("/file-facts-" in name for name in published)
+
+
+def test_only_files_that_may_be_read_again_are_parsed_again(spark, monkeypatch):
+    parsed, facts = [], IG.file_facts
+    monkeypatch.setattr(ingest_jobs, "listing", lambda spark, data_dir: _files(spark, "2024-02-01", "2024-01-01", ""))
+    monkeypatch.setattr(IG, "file_facts", lambda files, folder: parsed.append(files.count()) or facts(files, folder))
+    assert sorted(tuple(r)[1:] for r in ingest_jobs.dedupe_cursor_boundary(spark, "", "inv").collect()) == [(1, 0), (1, 0)]
+    assert parsed == [2]
