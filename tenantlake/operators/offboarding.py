@@ -73,9 +73,11 @@ def _archive(rows: DataFrame, name: str, load: str) -> set[str]:
 def _remove(spark: SparkSession, name: str, tenant: Column, leaving: DataFrame, loads: set[str]) -> None:
     """Rewrite the loads of a table without leaving tenants' rows."""
     rows = spark.table(T.quote(name)).where(F.col(T.LOAD_ID).isin(*loads)).withColumn(PART, tenant)
-    kept = stored(rows.join(leaving, PART, "left_anti").drop(PART), "kept-rows")
+    kept = rows.join(leaving, PART, "left_anti").drop(PART)
+    left = {r[0] for r in kept.select(T.LOAD_ID).distinct().collect()}
+    # Spark puts new partitions in place once all are written, so the rows can be read from the table itself.
     T.append_loads(kept, name)
-    for load in loads - {r[0] for r in kept.select(T.LOAD_ID).distinct().collect()}:
+    for load in loads - left:
         T.empty_load(spark, name, load)
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tenantlake.functions import jsonvalues as J
 from tenantlake.functions import lines as L
 from tenantlake.operators import ingest as IG
+from tenantlake.operators import offboarding as OFF
 from tenantlake.operators import schema as SC
 from tenantlake.operators import tables as T
 from tenantlake.plans import ingest_jobs
@@ -87,3 +90,15 @@ def test_only_files_that_may_be_read_again_are_parsed_again(spark, monkeypatch):
     monkeypatch.setattr(IG, "file_facts", lambda files, folder: parsed.append(files.count()) or facts(files, folder))
     assert sorted(tuple(r)[1:] for r in ingest_jobs.dedupe_cursor_boundary(spark, "", "inv").collect()) == [(1, 0), (1, 0)]
     assert parsed == [2]
+
+
+def test_rows_that_stay_are_rewritten_without_a_copy(spark, monkeypatch):
+    copies, stored = [], OFF.stored
+    monkeypatch.setattr(OFF, "stored", lambda df, label: copies.append(label) or stored(df, label))
+    target = IG.new_target(spark, "inv")
+    IG.ingest_by_day(spark, _files(spark, "2024-01-01", "2024-01-02"), target, "inv")
+    table = IG.version_table(spark, target)
+    leaving = spark.createDataFrame([("2024-01-01",)], f"{OFF.PART} string")
+    OFF._remove(spark, table, F.col("_sync_ts"), leaving, {"2024-03-01", "2024-03-02"})
+    assert [r[0] for r in spark.table(T.quote(table)).select("_sync_ts").collect()] == ["2024-01-02"]
+    assert copies == []
